@@ -362,9 +362,12 @@ STAR_CTES = pipeline_ctes("station_day")
 STAR_CTES_STATION_MATCH = pipeline_ctes("station")
 
 
-def with_star(select: str, match: str = "station_day") -> str:
-    """A query over the star of the given build."""
+def with_star(select: str, match: str = "station_day",
+              extra_ctes: str = "") -> str:
+    """A query over the star of the given build, after optional extra CTEs."""
     ctes = STAR_CTES if match == "station_day" else STAR_CTES_STATION_MATCH
+    if extra_ctes:
+        ctes = f"{ctes},\n{extra_ctes}"
     return f"WITH {ctes}\n{select}"
 
 
