@@ -63,3 +63,20 @@ def stage_notifications_job(spark: SparkSession, source_dir: str
 
 def stage_stations_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return _stage(spark, source_dir, tables.SHEETS, pack_sheets, RAW_STATIONS)
+
+
+# ------------------------------------------------------- SQL statements
+
+
+def _packed(fields: list[str]) -> str:
+    return "concat_ws('|', " + ", ".join(
+        f"coalesce({f}, 'null')" for f in fields) + ") AS payload"
+
+
+STAGE_READINGS_SQL = (f"SELECT {_packed(READING_FIELDS)}, source_file, "
+                      "load_ts, batch_id, line_no FROM weather_readings")
+STAGE_NOTIFICATIONS_SQL = (f"SELECT {_packed(NOTICE_FIELDS)}, source_file, "
+                           "load_ts, batch_id, file_pos FROM precip_notices")
+STAGE_STATIONS_SQL = (f"SELECT {_packed(SHEET_FIELDS)}, source_file, "
+                      "sheet_name, row_no, load_ts, batch_id "
+                      "FROM station_sheets")
