@@ -22,18 +22,29 @@ def station_window(key: str, day: str):
 
 
 def with_dry_streak(df: DataFrame, key: str, day: str, rain: Column,
-                    out: str) -> DataFrame:
+                    out: str, carried: Column | None = None) -> DataFrame:
     """Add ``out``: consecutive observed days with ``rain <= 0`` up to the
     day, 0 on a wet day.
 
     Missing days neither add to nor reset the streak: the streak is the
     day's row number minus the row number of the station's last wet day.
+
+    ``carried`` resumes a series from a known state: on each station's
+    first row it holds that row's already-known streak (NULL when the
+    series starts there), so a slice of a station's history can be
+    recomputed without reading the days before it.
     """
     w = station_window(key, day)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = df.withColumn("_rn", F.row_number().over(w))
     last_wet = F.max(F.when(rain > 0, F.col("_rn"))).over(running)
-    streak = (F.col("_rn") - F.coalesce(last_wet, F.lit(0))).cast("int")
+    start = F.lit(0)
+    if carried is not None:
+        # A first row with a known streak s stands for s dry rows ending
+        # there: the last wet row sits at position 1 - s.
+        first_known = F.first(carried).over(running)
+        start = F.coalesce(1 - first_known, F.lit(0))
+    streak = (F.col("_rn") - F.coalesce(last_wet, start)).cast("int")
     return numbered.withColumn(out, streak).drop("_rn")
 
 

@@ -15,7 +15,7 @@ from climstar.operators.series import previous, runs
 from climstar.plans.dashboards import mean
 from climstar.plans.enrich import station_attributes
 from climstar.plans.pipeline_sql import with_star
-from climstar.plans.warehouse import (CLEAN_STATIONS, DAILY, ENRICHED,
+from climstar.plans.warehouse import (CLEAN_STATIONS, DAILY, enriched,
                                       ensure_warehouse)
 
 MIN_SPELL_DAYS = 7
@@ -124,7 +124,7 @@ def approx_stations_reporting(enriched: DataFrame, rsd: float = DISTINCT_RSD
 
 
 def _enriched(spark, source_dir):
-    return ensure_warehouse(spark, source_dir).read(ENRICHED)
+    return enriched(ensure_warehouse(spark, source_dir))
 
 
 def _daily_region(spark, source_dir):

@@ -23,6 +23,10 @@ HUMIDITY_RANGE = (0, 100)
 WIND_RANGE = (0, "9999.99")
 
 READING_ORDER = ["load_ts", "batch_id", "source_file", "line_no"]
+# The published columns of a clean reading; the stored table also keeps the
+# rest of its lineage, so that later versions can be merged in.
+CLEAN_READING_COLUMNS = ["station_id", "meteo_timestamp", "temperature",
+                         "humidity", "wind_speed", "load_ts"]
 NOTICE_ORDER = ["load_ts", "batch_id", "source_file", "file_pos"]
 STATION_ORDER = ["load_ts", "batch_id", "source_file", "sheet_name", "row_no"]
 
@@ -71,7 +75,9 @@ def clean_readings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     One clean row per (station_id, meteo_timestamp): the latest version by
     load time, then batch, file and line.  A later correction wins even when
-    its value is out of range (it then becomes NULL).
+    its value is out of range (it then becomes NULL).  Rows keep their
+    lineage (load time, batch, file, line) so that versions from later
+    loads can be merged with :func:`latest_per_key` on the same order.
     """
     good, rejects = split_readings(raw)
     latest = latest_per_key(typed_readings(good),
@@ -81,7 +87,7 @@ def clean_readings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         _measure("temperature", TEMPERATURE_RANGE),
         _measure("humidity", HUMIDITY_RANGE),
         _measure("wind_speed", WIND_RANGE),
-        "load_ts")
+        *READING_ORDER)
     return clean, rejects
 
 

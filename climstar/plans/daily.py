@@ -83,10 +83,18 @@ def daily_weather(clean_readings: DataFrame, clean_stations: DataFrame,
         "notif_date", "type_precip", "severity_index")
 
 
-def with_indicators(daily: DataFrame, rain_window_days: int = 30) -> DataFrame:
-    """Add dry streak, 30-day rain, risk score, stress class and quality."""
+def with_indicators(daily: DataFrame, rain_window_days: int = 30,
+                    carried_streak: str | None = None) -> DataFrame:
+    """Add dry streak, 30-day rain, risk score, stress class and quality.
+
+    ``carried_streak`` names a column holding the known streak of a
+    station's first row when ``daily`` is a recent slice of its history
+    (see :func:`climstar.operators.series.with_dry_streak`).
+    """
     rain = F.coalesce(F.col("precipitations_jour"), F.lit(0))
-    out = with_dry_streak(daily, "station_id", "day", rain, "jours_sans_pluie")
+    carried = F.col(carried_streak) if carried_streak else None
+    out = with_dry_streak(daily, "station_id", "day", rain,
+                          "jours_sans_pluie", carried)
     rain30 = rolling_sum("station_id", "day", rain, rain_window_days)
     out = out.withColumn(
         "idhc_30j",

@@ -1,20 +1,26 @@
 """The warehouse loader: raw sources to the four star tables.
 
 ``build_warehouse`` is the one entry point.  It applies every load batch of
-the sources that the warehouse has not yet applied:
+the sources that the warehouse has not yet applied.  An empty warehouse is
+built in bulk:
 
 1. stage the new batches' raw rows (their partitions are replaced, so a
    redone batch is never doubled);
 2. clean the three sources, writing clean tables and reject tables;
-3. enrich the readings and write the enriched table;
-4. aggregate per station-day, compute the indicators, write the daily table;
-5. add new calendar, station and alert members, keeping existing keys;
-6. upsert the changed fact rows, rewriting only the months they fall in;
-7. record the batches in the ledger - the commit point.
-
-A stop anywhere before step 7 leaves the batches unrecorded, and the next
-run redoes them; every step before it overwrites or replaces, so redoing
-gives the same tables.  With nothing new to apply the job changes nothing.
+3. aggregate per station-day, compute the indicators, write the daily table;
+4. add new calendar, station and alert members, keeping existing keys;
+5. write the fact, partitioned by month;
+6. record the batches in the ledger - the commit point.
+
+A warehouse that already holds batches is brought up to date incrementally
+(:mod:`climstar.plans.incremental`): only the station-days the new batches
+touch, and the later days whose indicators they influence, are recomputed,
+and only the months holding a changed row are rewritten.
+
+A stop anywhere before the ledger is written leaves the batches unrecorded,
+and the next run redoes them; every step before it replaces or merges, so
+redoing gives the same tables.  With nothing new to apply the job changes
+nothing.
 """
 
 from __future__ import annotations
@@ -34,7 +40,9 @@ from climstar.sources.tables import Sources
 CLEAN_READINGS, READING_REJECTS = "clean_readings", "reading_rejects"
 CLEAN_NOTICES, NOTICE_REJECTS = "clean_notifications", "notice_rejects"
 CLEAN_STATIONS, STATION_REJECTS = "clean_stations", "station_rejects"
-ENRICHED, DAILY = "enriched_readings", "daily_station"
+DAILY = "daily_station"
+# Month (yyyy-MM) partition column of the clean readings and daily tables.
+MONTH = "mois_partition"
 DIM_TEMPS, DIM_STATION, DIM_ALERTE = "dim_temps", "dim_station", "dim_alerte"
 FACT = "fait_releves_climatiques"
 STAR_TABLES = [DIM_TEMPS, DIM_STATION, DIM_ALERTE, FACT]
@@ -98,30 +106,50 @@ def _stage(wh: st.Warehouse, sources: Sources, pending: DataFrame) -> None:
         wh.replace_partitions(packer(rows), name, ["batch_id"])
 
 
+def month_of(c: F.Column) -> F.Column:
+    return F.date_format(c, "yyyy-MM")
+
+
+def with_reading_month(clean: DataFrame) -> DataFrame:
+    return clean.withColumn(MONTH, month_of(F.col("meteo_timestamp")))
+
+
+def with_day_month(daily_rows: DataFrame) -> DataFrame:
+    return daily_rows.withColumn(MONTH, month_of(F.col("day")))
+
+
 def _clean(wh: st.Warehouse, sources: Sources) -> None:
+    """Clean tables and rejects of every row of ``sources``.
+
+    Clean readings are partitioned by month, so that a later load merges
+    its versions into the months it touches; the other tables by batch, so
+    that a redone batch replaces its own rows.
+    """
+    clean, rejects = cleaning.clean_readings(sources.readings)
+    wh.overwrite(rejects, READING_REJECTS, ["batch_id"])
+    wh.overwrite(with_reading_month(clean), CLEAN_READINGS, [MONTH])
     for raw, cleaner, clean_name, reject_name in (
-            (sources.readings, cleaning.clean_readings, CLEAN_READINGS,
-             READING_REJECTS),
             (sources.notices, cleaning.clean_notifications, CLEAN_NOTICES,
              NOTICE_REJECTS),
             (sources.sheets, cleaning.clean_stations, CLEAN_STATIONS,
              STATION_REJECTS)):
         clean, rejects = cleaner(raw)
-        wh.overwrite(rejects, reject_name)
-        wh.overwrite(clean, clean_name)
+        wh.overwrite(rejects, reject_name, ["batch_id"])
+        wh.overwrite(clean, clean_name, ["batch_id"])
 
 
 def _daily(wh: st.Warehouse, match: str) -> None:
-    readings, notices, stations = (wh.read(CLEAN_READINGS),
-                                   wh.read(CLEAN_NOTICES),
-                                   wh.read(CLEAN_STATIONS))
-    wh.overwrite(enrich.enrich(readings, stations, notices, match), ENRICHED)
-    per_day = daily.daily_weather(readings, stations, notices, match)
-    wh.overwrite(daily.with_indicators(per_day), DAILY)
+    per_day = daily.daily_weather(wh.read(CLEAN_READINGS),
+                                  wh.read(CLEAN_STATIONS),
+                                  wh.read(CLEAN_NOTICES), match)
+    wh.overwrite(with_day_month(daily.with_indicators(per_day)), DAILY,
+                 [MONTH])
 
 
-def _dimensions(wh: st.Warehouse, locations: DataFrame) -> None:
-    days = wh.read(DAILY)
+def add_dimension_members(wh: st.Warehouse, days: DataFrame,
+                          locations: DataFrame) -> None:
+    """Append the calendar, station and alert members that ``days`` (daily
+    rows) use and the dimensions lack; existing members keep their keys."""
     stations = enrich.station_attributes(wh.read(CLEAN_STATIONS))
     for name, schema, builder in (
             (DIM_TEMPS, dimensions.DIM_TEMPS_SCHEMA,
@@ -135,9 +163,15 @@ def _dimensions(wh: st.Warehouse, locations: DataFrame) -> None:
         wh.append(builder(existing), name)
 
 
+def fact_rows(wh: st.Warehouse, days: DataFrame) -> DataFrame:
+    """Fact rows of the daily rows ``days``, keyed by the stored dimensions."""
+    return fact.build_fact(days, wh.read(DIM_TEMPS, dimensions.DIM_TEMPS_SCHEMA),
+                           wh.read(DIM_STATION, dimensions.DIM_STATION_SCHEMA),
+                           wh.read(DIM_ALERTE, dimensions.DIM_ALERTE_SCHEMA))
+
+
 def _fact(wh: st.Warehouse) -> None:
-    new = fact.build_fact(wh.read(DAILY), wh.read(DIM_TEMPS),
-                          wh.read(DIM_STATION), wh.read(DIM_ALERTE))
+    new = fact_rows(wh, wh.read(DAILY))
     current = wh.read_or_none(FACT, fact.STORED_FACT_SCHEMA)
     if current is None:
         wh.overwrite(new, FACT, [fact.FACT_PARTITION])
@@ -147,6 +181,15 @@ def _fact(wh: st.Warehouse) -> None:
               fact.STORED_FACT_SCHEMA)
 
 
+def _bulk_load(wh: st.Warehouse, sources: Sources, pending: DataFrame,
+               match: str) -> None:
+    _stage(wh, sources, pending)
+    _clean(wh, sources)
+    _daily(wh, match)
+    add_dimension_members(wh, wh.read(DAILY), sources.locations)
+    _fact(wh)
+
+
 # ---------------------------------------------------------------- the job
 
 
@@ -158,14 +201,15 @@ def build_warehouse(wh: st.Warehouse, sources: Sources,
     :mod:`climstar.plans.enrich`).
     """
     enrich.check_match(match)
-    pending = load_batches(sources).join(
-        st.applied_batches(wh).select("batch_id"), "batch_id", "left_anti")
+    applied = st.applied_batches(wh)
+    pending = load_batches(sources).join(applied.select("batch_id"),
+                                         "batch_id", "left_anti")
     if not pending.isEmpty():
-        _stage(wh, sources, pending)
-        _clean(wh, sources)
-        _daily(wh, match)
-        _dimensions(wh, sources.locations)
-        _fact(wh)
+        if applied.isEmpty():
+            _bulk_load(wh, sources, pending, match)
+        else:
+            from climstar.plans.incremental import apply_increment
+            apply_increment(wh, sources, pending, match)
         st.record_batches(wh, pending)
     return table_counts(star_of(wh))
 
@@ -240,22 +284,35 @@ def staged_clean(spark: SparkSession, source_dir: str,
                  match: str = enrich.STATION_DAY) -> Cleaned:
     """Clean and reject tables of ``source_dir``'s up-to-date warehouse."""
     wh = ensure_warehouse(spark, source_dir, match)
-    return Cleaned(wh.read(CLEAN_READINGS), wh.read(READING_REJECTS),
+    return Cleaned(wh.read(CLEAN_READINGS).select(
+                       *cleaning.CLEAN_READING_COLUMNS),
+                   wh.read(READING_REJECTS),
                    wh.read(CLEAN_NOTICES), wh.read(NOTICE_REJECTS),
                    wh.read(CLEAN_STATIONS), wh.read(STATION_REJECTS))
 
 
+def enriched(wh: st.Warehouse, match: str = enrich.STATION_DAY
+             ) -> DataFrame:
+    """Every clean reading of a listed station with its station attributes
+    and notification (15 columns), computed from the stored clean tables.
+
+    It is one row per reading, the largest derived table, and nothing else
+    is built from it, so it is planned on demand rather than stored.
+    """
+    return enrich.enrich(wh.read(CLEAN_READINGS), wh.read(CLEAN_STATIONS),
+                         wh.read(CLEAN_NOTICES), match)
+
+
 def enrich_readings_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean readings of listed stations with station and same-day notice."""
-    return ensure_warehouse(spark, source_dir).read(ENRICHED).select(
-        *enrich.ENRICHED_COLUMNS)
+    return enriched(ensure_warehouse(spark, source_dir))
 
 
 def enrich_readings_station_match_job(spark: SparkSession, source_dir: str
                                       ) -> DataFrame:
     """As :func:`enrich_readings_job`, notices matched on station alone."""
-    return ensure_warehouse(spark, source_dir, enrich.STATION).read(
-        ENRICHED).select(*enrich.ENRICHED_COLUMNS)
+    return enriched(ensure_warehouse(spark, source_dir, enrich.STATION),
+                    enrich.STATION)
 
 
 def daily_table(spark: SparkSession, source_dir: str,
