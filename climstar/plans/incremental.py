@@ -34,7 +34,8 @@ from climstar.plans import cleaning, daily, enrich, fact
 from climstar.plans import warehouse as W
 from climstar.session import ensure_checkpoint_dir
 from climstar.sources import store as st
-from climstar.sources.tables import Sources
+from climstar.sources.tables import (NOTICES, READINGS, SCHEMAS, SHEETS,
+                                     Sources)
 
 RAIN_WINDOW_DAYS = 30
 CHANGES = "fact_changes"
@@ -63,31 +64,39 @@ def only_batches(sources: Sources, pending: DataFrame) -> Sources:
                    sources.locations)
 
 
-def merge_clean(wh: st.Warehouse, new: Sources, applied: DataFrame
+def merge_clean(wh: st.Warehouse, new: Sources, listed_before: DataFrame,
+                unit: str = "batch_id", unit_value: int | None = None
                 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Clean the new rows into the clean and reject tables.
 
+    Clean readings are merged by key, the latest version winning.  Rejects,
+    notifications and station rows keep every row, copies included, so
+    they are written as whole partitions of ``unit``: the load batch, or
+    the stream epoch, that brought them, which a redo replaces.
+
+    ``unit_value``, when given, is the value of ``unit`` for all the rows.
+
     Returns the new clean readings, the new clean notifications and the
-    stations the new station rows add to the list.  "Listed before" is read
-    from rows of batches in ``applied`` (the ledger), so a redone increment
-    sees the same additions as the first attempt.
+    stations the new station rows add to ``listed_before``.
     """
+    def tag(df: DataFrame) -> DataFrame:
+        if unit_value is None:
+            return df
+        return df.withColumn(unit, F.lit(unit_value).cast("long"))
+
     readings, reading_rejects = cleaning.clean_readings(new.readings)
-    wh.replace_partitions(reading_rejects, W.READING_REJECTS, ["batch_id"])
+    wh.replace_partitions(tag(reading_rejects), W.READING_REJECTS, [unit])
     wh.merge_latest(W.with_reading_month(readings), W.CLEAN_READINGS,
                     ["station_id", "meteo_timestamp"], cleaning.READING_ORDER,
                     W.MONTH)
 
     notices, notice_rejects = cleaning.clean_notifications(new.notices)
-    wh.replace_partitions(notice_rejects, W.NOTICE_REJECTS, ["batch_id"])
-    wh.replace_partitions(notices, W.CLEAN_NOTICES, ["batch_id"])
+    wh.replace_partitions(tag(notice_rejects), W.NOTICE_REJECTS, [unit])
+    wh.replace_partitions(tag(notices), W.CLEAN_NOTICES, [unit])
 
     stations, station_rejects = cleaning.clean_stations(new.sheets)
-    wh.replace_partitions(station_rejects, W.STATION_REJECTS, ["batch_id"])
-    wh.replace_partitions(stations, W.CLEAN_STATIONS, ["batch_id"])
-    listed_before = (wh.read(W.CLEAN_STATIONS)
-                     .join(applied.select("batch_id"), "batch_id", "left_semi")
-                     .select("station_id"))
+    wh.replace_partitions(tag(station_rejects), W.STATION_REJECTS, [unit])
+    wh.replace_partitions(tag(stations), W.CLEAN_STATIONS, [unit])
     joined = (stations.select("station_id").distinct()
               .join(listed_before, "station_id", "left_anti"))
     return readings, notices, joined
@@ -186,21 +195,25 @@ def recompute_days(wh: st.Warehouse, touched: Touched, weather: DataFrame,
             .drop("_carried", "_d0"))
 
 
-def apply_increment(wh: st.Warehouse, sources: Sources, pending: DataFrame,
-                    match: str = enrich.STATION_DAY) -> None:
-    """Apply the batches ``pending`` to a warehouse holding earlier ones."""
+def apply_rows(wh: st.Warehouse, new: Sources, listed_before: DataFrame,
+               match: str = enrich.STATION_DAY, unit: str = "batch_id",
+               unit_value: int | None = None, log_as: int | None = None
+               ) -> DataFrame | None:
+    """Apply new raw rows to a warehouse; return the recomputed fact rows.
+
+    ``listed_before`` holds the station ids listed before these rows.
+    With ``log_as``, the fact rows added or changed are logged as that
+    increment.  Returns None when the rows touch no listed station-day.
+    """
     ensure_checkpoint_dir(wh.spark)
-    applied = st.applied_batches(wh)
-    W._stage(wh, sources, pending)
-    readings, notices, joined = merge_clean(
-        wh, only_batches(sources, pending), applied)
+    readings, notices, joined = merge_clean(wh, new, listed_before, unit,
+                                            unit_value)
     touched = touched_days(wh, readings, notices, joined, match)
     earliest = touched.first_day.agg(F.min("_d0")).first()[0]
-    increment = pending.agg(
-        F.max_by("batch_id", F.struct("load_ts", "batch_id"))).first()[0]
     if earliest is None:
-        _record_changes(wh, None, None, increment)
-        return
+        if log_as is not None:
+            _record_changes(wh, None, None, log_as)
+        return None
     weather = recompute_weather(wh, touched, match)
     days = W.with_day_month(recompute_days(wh, touched, weather, earliest))
     days = days.checkpoint(eager=True)
@@ -209,15 +222,52 @@ def apply_increment(wh: st.Warehouse, sources: Sources, pending: DataFrame,
     changed_days = days.subtract(stored_daily)
     wh.upsert(changed_days, W.DAILY, KEY, W.MONTH)
 
-    W.add_dimension_members(wh, days, sources.locations)
+    W.add_dimension_members(wh, days, new.locations)
     new_fact = W.fact_rows(wh, days)
     months = days.select(F.col(W.MONTH).alias(fact.FACT_PARTITION)).distinct()
     current = (wh.read(W.FACT, fact.STORED_FACT_SCHEMA)
                .join(months, fact.FACT_PARTITION, "left_semi"))
-    _record_changes(wh, new_fact, current, increment)
+    if log_as is not None:
+        _record_changes(wh, new_fact, current, log_as)
     changed = new_fact.subtract(current.select(*new_fact.columns))
     wh.upsert(changed, W.FACT, fact.FACT_KEYS, fact.FACT_PARTITION,
               fact.STORED_FACT_SCHEMA)
+    return new_fact
+
+
+def apply_increment(wh: st.Warehouse, sources: Sources, pending: DataFrame,
+                    match: str = enrich.STATION_DAY) -> None:
+    """Apply the batches ``pending`` to a warehouse holding earlier ones.
+
+    "Listed before" is read from station rows of batches in the ledger, so
+    a redone increment sees the same new stations as the first attempt.
+    """
+    applied = st.applied_batches(wh)
+    W._stage(wh, sources, pending)
+    listed_before = (wh.read(W.CLEAN_STATIONS)
+                     .join(applied.select("batch_id"), "batch_id", "left_semi")
+                     .select("station_id"))
+    increment = pending.agg(
+        F.max_by("batch_id", F.struct("load_ts", "batch_id"))).first()[0]
+    apply_rows(wh, only_batches(sources, pending), listed_before, match,
+               "batch_id", log_as=increment)
+
+
+def empty_tables(wh: st.Warehouse, match: str = enrich.STATION_DAY) -> None:
+    """Create the daily and fact tables empty, with their schemas, so that
+    rows can be applied to a warehouse that has none yet."""
+    spark = wh.spark
+    none = {n: spark.createDataFrame([], s) for n, s in SCHEMAS.items()}
+    readings, _ = cleaning.clean_readings(none[READINGS])
+    notices, _ = cleaning.clean_notifications(none[NOTICES])
+    stations, _ = cleaning.clean_stations(none[SHEETS])
+    days = W.with_day_month(daily.with_indicators(
+        daily.daily_weather(readings, stations, notices, match)))
+    if not wh.exists(W.DAILY):
+        wh.overwrite(days, W.DAILY, [W.MONTH])
+    if not wh.exists(W.FACT):
+        wh.overwrite(spark.createDataFrame([], fact.STORED_FACT_SCHEMA),
+                     W.FACT, [fact.FACT_PARTITION])
 
 
 def _record_changes(wh: st.Warehouse, new_fact: DataFrame | None,

@@ -284,11 +284,14 @@ def staged_clean(spark: SparkSession, source_dir: str,
                  match: str = enrich.STATION_DAY) -> Cleaned:
     """Clean and reject tables of ``source_dir``'s up-to-date warehouse."""
     wh = ensure_warehouse(spark, source_dir, match)
-    return Cleaned(wh.read(CLEAN_READINGS).select(
-                       *cleaning.CLEAN_READING_COLUMNS),
-                   wh.read(READING_REJECTS),
-                   wh.read(CLEAN_NOTICES), wh.read(NOTICE_REJECTS),
-                   wh.read(CLEAN_STATIONS), wh.read(STATION_REJECTS))
+    c = cleaning
+    return Cleaned(
+        wh.read(CLEAN_READINGS).select(*c.CLEAN_READING_COLUMNS),
+        wh.read(READING_REJECTS).select(*c.READING_REJECT_COLUMNS),
+        wh.read(CLEAN_NOTICES).select(*c.CLEAN_NOTICE_COLUMNS),
+        wh.read(NOTICE_REJECTS).select(*c.NOTICE_REJECT_COLUMNS),
+        wh.read(CLEAN_STATIONS).select(*c.CLEAN_STATION_COLUMNS),
+        wh.read(STATION_REJECTS).select(*c.STATION_REJECT_COLUMNS))
 
 
 def enriched(wh: st.Warehouse, match: str = enrich.STATION_DAY
