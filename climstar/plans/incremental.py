@@ -30,7 +30,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from climstar.plans import cleaning, daily, enrich, fact
+from climstar.plans import cleaning, daily, enrich, fact, pipeline_sql
 from climstar.plans import warehouse as W
 from climstar.session import ensure_checkpoint_dir
 from climstar.sources import store as st
@@ -64,8 +64,8 @@ def only_batches(sources: Sources, pending: DataFrame) -> Sources:
                    sources.locations)
 
 
-def merge_clean(wh: st.Warehouse, new: Sources, listed_before: DataFrame,
-                unit: str = "batch_id", unit_value: int | None = None
+def merge_clean(wh: st.Warehouse, new: Sources, unit: str = "batch_id",
+                unit_value: int | None = None
                 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Clean the new rows into the clean and reject tables.
 
@@ -77,7 +77,7 @@ def merge_clean(wh: st.Warehouse, new: Sources, listed_before: DataFrame,
     ``unit_value``, when given, is the value of ``unit`` for all the rows.
 
     Returns the new clean readings, the new clean notifications and the
-    stations the new station rows add to ``listed_before``.
+    stations the new station rows name.
     """
     def tag(df: DataFrame) -> DataFrame:
         if unit_value is None:
@@ -97,17 +97,19 @@ def merge_clean(wh: st.Warehouse, new: Sources, listed_before: DataFrame,
     stations, station_rejects = cleaning.clean_stations(new.sheets)
     wh.replace_partitions(tag(station_rejects), W.STATION_REJECTS, [unit])
     wh.replace_partitions(tag(stations), W.CLEAN_STATIONS, [unit])
-    joined = (stations.select("station_id").distinct()
-              .join(listed_before, "station_id", "left_anti"))
-    return readings, notices, joined
+    # Stations the new rows list: new members bring all their days in, and
+    # a new version of an existing station changes the attributes of all
+    # its enriched readings.
+    relisted = stations.select("station_id").distinct()
+    return readings, notices, relisted
 
 
 def touched_days(wh: st.Warehouse, readings: DataFrame, notices: DataFrame,
-                 joined: DataFrame, match: str) -> Touched:
-    """Station-days of listed stations whose weather may have changed."""
+                 relisted: DataFrame, match: str) -> Touched:
+    """Station-days of listed stations whose rows may have changed."""
     days = readings.select("station_id",
                            F.to_date("meteo_timestamp").alias("day"))
-    whole_stations = joined
+    whole_stations = relisted
     if match == enrich.STATION_DAY:
         days = days.unionByName(notices.select(
             F.col("station_code").alias("station_id"),
@@ -128,9 +130,9 @@ def touched_days(wh: st.Warehouse, readings: DataFrame, notices: DataFrame,
     return Touched(touched, first)
 
 
-def recompute_weather(wh: st.Warehouse, touched: Touched, match: str
-                      ) -> DataFrame:
-    """Daily weather of the touched station-days from the clean tables.
+def touched_inputs(wh: st.Warehouse, touched: Touched, match: str
+                   ) -> tuple[DataFrame, DataFrame]:
+    """Clean readings and notifications of the touched station-days.
 
     Readings are read only from the months of touched days (a partition
     filter) and then only for the touched days.
@@ -152,6 +154,22 @@ def recompute_weather(wh: st.Warehouse, touched: Touched, match: str
         notices = notices.join(
             touched.days.select(F.col("station_id").alias("station_code"))
             .distinct(), "station_code", "left_semi")
+    return readings, notices
+
+
+def refresh_enriched(wh: st.Warehouse, touched: Touched, match: str) -> None:
+    """Re-enrich the readings of the touched station-days, rewriting only
+    the months that hold them."""
+    readings, notices = touched_inputs(wh, touched, match)
+    rows = enrich.enrich(readings, wh.read(W.CLEAN_STATIONS), notices, match)
+    wh.upsert(W.with_reading_month(rows), W.ENRICHED,
+              ["station_id", "meteo_timestamp"], W.MONTH)
+
+
+def recompute_weather(wh: st.Warehouse, touched: Touched, match: str
+                      ) -> DataFrame:
+    """Daily weather of the touched station-days from the clean tables."""
+    readings, notices = touched_inputs(wh, touched, match)
     return daily.daily_weather(readings, wh.read(W.CLEAN_STATIONS), notices,
                                match)
 
@@ -195,25 +213,25 @@ def recompute_days(wh: st.Warehouse, touched: Touched, weather: DataFrame,
             .drop("_carried", "_d0"))
 
 
-def apply_rows(wh: st.Warehouse, new: Sources, listed_before: DataFrame,
+def apply_rows(wh: st.Warehouse, new: Sources,
                match: str = enrich.STATION_DAY, unit: str = "batch_id",
-               unit_value: int | None = None, log_as: int | None = None
-               ) -> DataFrame | None:
+               unit_value: int | None = None, log_as: int | None = None,
+               keep_enriched: bool = True) -> DataFrame | None:
     """Apply new raw rows to a warehouse; return the recomputed fact rows.
 
-    ``listed_before`` holds the station ids listed before these rows.
     With ``log_as``, the fact rows added or changed are logged as that
     increment.  Returns None when the rows touch no listed station-day.
     """
     ensure_checkpoint_dir(wh.spark)
-    readings, notices, joined = merge_clean(wh, new, listed_before, unit,
-                                            unit_value)
-    touched = touched_days(wh, readings, notices, joined, match)
+    readings, notices, relisted = merge_clean(wh, new, unit, unit_value)
+    touched = touched_days(wh, readings, notices, relisted, match)
     earliest = touched.first_day.agg(F.min("_d0")).first()[0]
     if earliest is None:
         if log_as is not None:
             _record_changes(wh, None, None, log_as)
         return None
+    if keep_enriched:
+        refresh_enriched(wh, touched, match)
     weather = recompute_weather(wh, touched, match)
     days = W.with_day_month(recompute_days(wh, touched, weather, earliest))
     days = days.checkpoint(eager=True)
@@ -237,20 +255,12 @@ def apply_rows(wh: st.Warehouse, new: Sources, listed_before: DataFrame,
 
 def apply_increment(wh: st.Warehouse, sources: Sources, pending: DataFrame,
                     match: str = enrich.STATION_DAY) -> None:
-    """Apply the batches ``pending`` to a warehouse holding earlier ones.
-
-    "Listed before" is read from station rows of batches in the ledger, so
-    a redone increment sees the same new stations as the first attempt.
-    """
-    applied = st.applied_batches(wh)
+    """Apply the batches ``pending`` to a warehouse holding earlier ones."""
     W._stage(wh, sources, pending)
-    listed_before = (wh.read(W.CLEAN_STATIONS)
-                     .join(applied.select("batch_id"), "batch_id", "left_semi")
-                     .select("station_id"))
     increment = pending.agg(
         F.max_by("batch_id", F.struct("load_ts", "batch_id"))).first()[0]
-    apply_rows(wh, only_batches(sources, pending), listed_before, match,
-               "batch_id", log_as=increment)
+    apply_rows(wh, only_batches(sources, pending), match, "batch_id",
+               log_as=increment)
 
 
 def empty_tables(wh: st.Warehouse, match: str = enrich.STATION_DAY) -> None:
@@ -423,6 +433,14 @@ def restart_interrupted_load_job(spark, source_dir: str, steps: int = 3
         "batch_id", "applied_order", "load_ts")
 
 
+# The fact by natural keys after the last batch: the star over all rows.
+INCREMENTAL_FACT_UPSERT_SQL = pipeline_sql.with_star(
+    "SELECT s.code_station, t.date_complete, " + ", ".join(
+        f"f.{c}" for c in FACT_BY_NATURAL_KEY[2:])
+    + " FROM fait_releves_climatiques f"
+    " JOIN dim_station s ON s.id_station = f.id_station"
+    " JOIN dim_temps t ON t.id_temps = f.id_temps")
+
 # The ledger expected of a complete load, from the raw tables.
 APPLIED_BATCHES_SQL = """
 SELECT batch_id,

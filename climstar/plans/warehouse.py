@@ -40,7 +40,7 @@ from climstar.sources.tables import Sources
 CLEAN_READINGS, READING_REJECTS = "clean_readings", "reading_rejects"
 CLEAN_NOTICES, NOTICE_REJECTS = "clean_notifications", "notice_rejects"
 CLEAN_STATIONS, STATION_REJECTS = "clean_stations", "station_rejects"
-DAILY = "daily_station"
+ENRICHED, DAILY = "enriched_readings", "daily_station"
 # Month (yyyy-MM) partition column of the clean readings and daily tables.
 MONTH = "mois_partition"
 DIM_TEMPS, DIM_STATION, DIM_ALERTE = "dim_temps", "dim_station", "dim_alerte"
@@ -139,9 +139,12 @@ def _clean(wh: st.Warehouse, sources: Sources) -> None:
 
 
 def _daily(wh: st.Warehouse, match: str) -> None:
-    per_day = daily.daily_weather(wh.read(CLEAN_READINGS),
-                                  wh.read(CLEAN_STATIONS),
-                                  wh.read(CLEAN_NOTICES), match)
+    readings, stations, notices = (wh.read(CLEAN_READINGS),
+                                   wh.read(CLEAN_STATIONS),
+                                   wh.read(CLEAN_NOTICES))
+    wh.overwrite(with_reading_month(enrich.enrich(readings, stations, notices,
+                                                  match)), ENRICHED, [MONTH])
+    per_day = daily.daily_weather(readings, stations, notices, match)
     wh.overwrite(with_day_month(daily.with_indicators(per_day)), DAILY,
                  [MONTH])
 
@@ -294,16 +297,10 @@ def staged_clean(spark: SparkSession, source_dir: str,
         wh.read(STATION_REJECTS).select(*c.STATION_REJECT_COLUMNS))
 
 
-def enriched(wh: st.Warehouse, match: str = enrich.STATION_DAY
-             ) -> DataFrame:
-    """Every clean reading of a listed station with its station attributes
-    and notification (15 columns), computed from the stored clean tables.
-
-    It is one row per reading, the largest derived table, and nothing else
-    is built from it, so it is planned on demand rather than stored.
-    """
-    return enrich.enrich(wh.read(CLEAN_READINGS), wh.read(CLEAN_STATIONS),
-                         wh.read(CLEAN_NOTICES), match)
+def enriched(wh: st.Warehouse) -> DataFrame:
+    """The stored enriched readings: every clean reading of a listed
+    station with its station attributes and notification (15 columns)."""
+    return wh.read(ENRICHED).select(*enrich.ENRICHED_COLUMNS)
 
 
 def enrich_readings_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -314,8 +311,7 @@ def enrich_readings_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def enrich_readings_station_match_job(spark: SparkSession, source_dir: str
                                       ) -> DataFrame:
     """As :func:`enrich_readings_job`, notices matched on station alone."""
-    return enriched(ensure_warehouse(spark, source_dir, enrich.STATION),
-                    enrich.STATION)
+    return enriched(ensure_warehouse(spark, source_dir, enrich.STATION))
 
 
 def daily_table(spark: SparkSession, source_dir: str,

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from climstar.operators.series import with_dry_streak
-from climstar.plans import cleaning, daily, incremental as I, warehouse as W
+from climstar.plans import cleaning, daily, enrich
+from climstar.plans import incremental as I
+from climstar.plans import warehouse as W
 from climstar.sources import store as st
 from climstar.sources.tables import Sources
 from tests.conftest import data_dir
@@ -47,6 +49,19 @@ def test_increment_equals_rebuild(spark, small):
     assert want.exceptAll(got).isEmpty()
 
 
+def test_increment_keeps_enriched_readings(spark, small):
+    src, sources, b, ts = small
+    wh, _ = I.warehouse_through(spark, src, b)
+    upto = sources.up_to(ts)
+    readings, _ = cleaning.clean_readings(upto.readings)
+    notices, _ = cleaning.clean_notifications(upto.notices)
+    stations, _ = cleaning.clean_stations(upto.sheets)
+    want = enrich.enrich(readings, stations, notices)
+    got = W.enriched(wh)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).isEmpty()
+
+
 def test_affected_days_equal_brute_force_diff(spark, small):
     src, sources, b, ts = small
     got = I.affected_station_days_job(spark, src, b)
@@ -105,7 +120,7 @@ def test_stopped_load_resumes_to_the_same_tables(spark, small, monkeypatch,
 
     def failing_upsert(self, *a, **k):
         calls["n"] += 1
-        if calls["n"] == 2:  # the fact write of the first increment
+        if calls["n"] == 3:  # the fact write of the first increment
             raise RuntimeError("stopped")
         return real_upsert(self, *a, **k)
 
