@@ -65,7 +65,8 @@ def daily_weather(clean_readings: DataFrame, clean_stations: DataFrame,
     Besides the daily weather columns, the attached notification's date,
     type and severity label are kept for the dimension builders.
     ``station_day``: the day's notification rain counted once.  ``station``:
-    the attached rain counted once per reading, as the original job does.
+    the attached rain counted once per reading, as a load keyed on the
+    station alone does.
     """
     check_match(match)
     stations = station_attributes(clean_stations)

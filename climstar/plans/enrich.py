@@ -5,8 +5,8 @@ Two matching modes for notifications:
 * ``station_day`` (default): the latest notification of the station for the
   reading's own date.
 * ``station``: the station's latest notification of any date, attached to
-  every reading of the station - the behaviour of the original job, kept
-  for comparison.
+  every reading of the station - how loads keyed on the station alone
+  behave, kept so that such loads can be reproduced and compared.
 
 Readings of stations missing from the station list are dropped.
 """

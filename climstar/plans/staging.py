@@ -80,3 +80,35 @@ STAGE_NOTIFICATIONS_SQL = (f"SELECT {_packed(NOTICE_FIELDS)}, source_file, "
 STAGE_STATIONS_SQL = (f"SELECT {_packed(SHEET_FIELDS)}, source_file, "
                       "sheet_name, row_no, load_ts, batch_id "
                       "FROM station_sheets")
+
+
+# ------------------------------------------------------------ file loads
+
+
+def sources_from_files(spark: SparkSession, batch_id: int, load_ts,
+                       readings_dir: str | None = None,
+                       notices_dir: str | None = None,
+                       workbooks_dir: str | None = None,
+                       locations: DataFrame | None = None) -> tables.Sources:
+    """One load batch delivered as files, as raw source rows.
+
+    Readings come from CSV files, notifications from JSON arrays and the
+    station list from workbooks; a kind not delivered is empty.  Passing
+    the result to ``build_warehouse`` stages, cleans and applies the batch.
+    """
+    from climstar.sources import files, workbooks
+
+    def empty(name: str) -> DataFrame:
+        return spark.createDataFrame([], tables.SCHEMAS[name])
+
+    readings = (files.read_readings_csv(spark, readings_dir, batch_id, load_ts)
+                if readings_dir else empty(tables.READINGS))
+    notices = (files.read_notifications_json(spark, notices_dir, batch_id,
+                                             load_ts)
+               if notices_dir else empty(tables.NOTICES))
+    sheets = (workbooks.as_station_rows(
+        workbooks.read_workbooks(spark, workbooks_dir), batch_id, load_ts)
+        if workbooks_dir else empty(tables.SHEETS))
+    if locations is None:
+        locations = empty(tables.LOCATIONS)
+    return tables.Sources(readings, notices, sheets, locations)

@@ -349,5 +349,5 @@ def build_fact_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_fact_station_match_job(spark: SparkSession, source_dir: str
                                  ) -> DataFrame:
-    """The fact built as the original jobs match notices: on station alone."""
+    """The fact built with notices matched on the station alone."""
     return star_for(spark, source_dir, enrich.STATION).fact
