@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing control characters and spaces (U+0000..U+0020).
-_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# Control characters and space (U+0000..U+0020), trimmed at both ends.
+_EDGE_CHARS = "".join(chr(i) for i in range(0x21))
 
 # Shapes of well-formed fields, matched after trimming.
 SIGNED_INT = r"^-?[0-9]+$"
@@ -27,8 +27,9 @@ WIDE_DECIMAL = "decimal(38,18)"
 
 
 def ctrl_trim(c: Column) -> Column:
-    """Trim U+0000..U+0020 at both ends; Spark's ``trim`` strips spaces only."""
-    return F.regexp_replace(c, _EDGES, "")
+    """Trim U+0000..U+0020 at both ends; Spark's one-argument ``trim``
+    strips spaces only.  A character-set trim, not a regular expression."""
+    return F.btrim(c, F.lit(_EDGE_CHARS))
 
 
 def is_missing(c: Column) -> Column:
