@@ -28,10 +28,13 @@ FACT_SCHEMA = T.StructType([
     T.StructField("qualite_donnee", T.StringType()),
 ])
 FACT_COLUMNS = FACT_SCHEMA.fieldNames()
-# The stored fact carries its month as the partition column.
-FACT_PARTITION = "mois_partition"
+# The stored fact is partitioned by month and by a bucket of stations.
+FACT_PARTITION, FACT_BUCKET = "mois_partition", "station_bucket"
+FACT_PARTITIONS = [FACT_PARTITION, FACT_BUCKET]
 STORED_FACT_SCHEMA = T.StructType(
-    FACT_SCHEMA.fields + [T.StructField(FACT_PARTITION, T.StringType())])
+    FACT_SCHEMA.fields + [T.StructField(FACT_PARTITION, T.StringType()),
+                          T.StructField(FACT_BUCKET, T.IntegerType())])
+BUCKETS_CONF = "spark.climstar.stationBuckets"
 FACT_KEYS = ["id_temps", "id_station"]
 
 
@@ -59,6 +62,7 @@ def build_fact(daily: DataFrame, dim_temps: DataFrame, dim_station: DataFrame,
     stations = dim_station.select(F.col("code_station").alias("station_id"),
                                   "id_station")
     label = F.lower(severity_label(F.col("severity_rank")))
+    buckets = int(daily.sparkSession.conf.get(BUCKETS_CONF, "1"))
     keyed = (daily.join(F.broadcast(temps), "day")
              .join(stations, "station_id")
              .withColumn("_label", label)
@@ -72,6 +76,7 @@ def build_fact(daily: DataFrame, dim_temps: DataFrame, dim_station: DataFrame,
         F.lit(0).cast("decimal(6,2)").alias("radiation_solaire"),
         "idhc_30j", "jours_sans_pluie", "score_risque",
         "niveau_stress_hydrique", "qualite_donnee",
-        F.date_format("day", "yyyy-MM").alias(FACT_PARTITION))
+        F.date_format("day", "yyyy-MM").alias(FACT_PARTITION),
+        F.pmod(F.xxhash64("id_station"), F.lit(buckets)).alias(FACT_BUCKET))
     return out.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
                         for f in STORED_FACT_SCHEMA.fields])

@@ -88,7 +88,7 @@ def merge_clean(wh: st.Warehouse, new: Sources, unit: str = "batch_id",
     wh.replace_partitions(tag(reading_rejects), W.READING_REJECTS, [unit])
     wh.merge_latest(W.with_reading_month(readings), W.CLEAN_READINGS,
                     ["station_id", "meteo_timestamp"], cleaning.READING_ORDER,
-                    W.MONTH)
+                    W.PARTS)
 
     notices, notice_rejects = cleaning.clean_notifications(new.notices)
     wh.replace_partitions(tag(notice_rejects), W.NOTICE_REJECTS, [unit])
@@ -137,10 +137,9 @@ def touched_inputs(wh: st.Warehouse, touched: Touched, match: str
     Readings are read only from the months of touched days (a partition
     filter) and then only for the touched days.
     """
-    months = touched.days.select(W.month_of(F.col("day")).alias(W.MONTH)
-                                 ).distinct()
+    parts = W.with_day_month(touched.days)
     readings = (wh.read(W.CLEAN_READINGS)
-                .join(months, W.MONTH, "left_semi")
+                .where(st.partition_filter(parts, W.PARTS))
                 .withColumn("day", F.to_date("meteo_timestamp"))
                 .join(touched.days, KEY, "left_semi")
                 .drop("day"))
@@ -163,7 +162,7 @@ def refresh_enriched(wh: st.Warehouse, touched: Touched, match: str) -> None:
     readings, notices = touched_inputs(wh, touched, match)
     rows = enrich.enrich(readings, wh.read(W.CLEAN_STATIONS), notices, match)
     wh.upsert(W.with_reading_month(rows), W.ENRICHED,
-              ["station_id", "meteo_timestamp"], W.MONTH)
+              ["station_id", "meteo_timestamp"], W.PARTS)
 
 
 def recompute_weather(wh: st.Warehouse, touched: Touched, match: str
@@ -185,7 +184,9 @@ def recompute_days(wh: st.Warehouse, touched: Touched, weather: DataFrame,
     """
     lookback = RAIN_WINDOW_DAYS - 1
     lo_month = (earliest - dt.timedelta(days=lookback)).strftime("%Y-%m")
-    stored = wh.read(W.DAILY)
+    buckets = W.with_day_month(touched.first_day.withColumn(
+        "day", F.col("_d0")))
+    stored = wh.read(W.DAILY).where(st.partition_filter(buckets, [W.BUCKET]))
     recent = (stored.where(F.col(W.MONTH) >= F.lit(lo_month))
               .join(touched.first_day, "station_id"))
     anchors = (recent.where(F.col("day") < F.col("_d0"))
@@ -238,17 +239,17 @@ def apply_rows(wh: st.Warehouse, new: Sources,
 
     stored_daily = wh.read(W.DAILY).select(*days.columns)
     changed_days = days.subtract(stored_daily)
-    wh.upsert(changed_days, W.DAILY, KEY, W.MONTH)
+    wh.upsert(changed_days, W.DAILY, KEY, W.PARTS)
 
     W.add_dimension_members(wh, days, new.locations)
     new_fact = W.fact_rows(wh, days)
-    months = days.select(F.col(W.MONTH).alias(fact.FACT_PARTITION)).distinct()
+    new_fact = new_fact.checkpoint(eager=True)
     current = (wh.read(W.FACT, fact.STORED_FACT_SCHEMA)
-               .join(months, fact.FACT_PARTITION, "left_semi"))
+               .where(st.partition_filter(new_fact, fact.FACT_PARTITIONS)))
     if log_as is not None:
         _record_changes(wh, new_fact, current, log_as)
     changed = new_fact.subtract(current.select(*new_fact.columns))
-    wh.upsert(changed, W.FACT, fact.FACT_KEYS, fact.FACT_PARTITION,
+    wh.upsert(changed, W.FACT, fact.FACT_KEYS, fact.FACT_PARTITIONS,
               fact.STORED_FACT_SCHEMA)
     return new_fact
 
@@ -274,10 +275,10 @@ def empty_tables(wh: st.Warehouse, match: str = enrich.STATION_DAY) -> None:
     days = W.with_day_month(daily.with_indicators(
         daily.daily_weather(readings, stations, notices, match)))
     if not wh.exists(W.DAILY):
-        wh.overwrite(days, W.DAILY, [W.MONTH])
+        wh.overwrite(days, W.DAILY, W.PARTS)
     if not wh.exists(W.FACT):
         wh.overwrite(spark.createDataFrame([], fact.STORED_FACT_SCHEMA),
-                     W.FACT, [fact.FACT_PARTITION])
+                     W.FACT, fact.FACT_PARTITIONS)
 
 
 def _record_changes(wh: st.Warehouse, new_fact: DataFrame | None,

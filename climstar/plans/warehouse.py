@@ -41,8 +41,13 @@ CLEAN_READINGS, READING_REJECTS = "clean_readings", "reading_rejects"
 CLEAN_NOTICES, NOTICE_REJECTS = "clean_notifications", "notice_rejects"
 CLEAN_STATIONS, STATION_REJECTS = "clean_stations", "station_rejects"
 ENRICHED, DAILY = "enriched_readings", "daily_station"
-# Month (yyyy-MM) partition column of the clean readings and daily tables.
+# Partition columns of the per-reading and per-day tables: the month
+# (yyyy-MM) and a bucket of stations, so that a load that touches a few
+# stations in an old month rewrites only their buckets of that month.
 MONTH = "mois_partition"
+BUCKET = "station_bucket"
+PARTS = [MONTH, BUCKET]
+BUCKETS_CONF = "spark.climstar.stationBuckets"
 DIM_TEMPS, DIM_STATION, DIM_ALERTE = "dim_temps", "dim_station", "dim_alerte"
 FACT = "fait_releves_climatiques"
 STAR_TABLES = [DIM_TEMPS, DIM_STATION, DIM_ALERTE, FACT]
@@ -110,12 +115,23 @@ def month_of(c: F.Column) -> F.Column:
     return F.date_format(c, "yyyy-MM")
 
 
+def station_bucket(df: DataFrame, station: str) -> F.Column:
+    """Bucket of a station: a hash of its id modulo the configured number
+    of buckets (``spark.climstar.stationBuckets``, default 1)."""
+    n = int(df.sparkSession.conf.get(BUCKETS_CONF, "1"))
+    return F.pmod(F.xxhash64(F.col(station)), F.lit(n)).cast("int")
+
+
 def with_reading_month(clean: DataFrame) -> DataFrame:
-    return clean.withColumn(MONTH, month_of(F.col("meteo_timestamp")))
+    return clean.withColumns({
+        MONTH: month_of(F.col("meteo_timestamp")),
+        BUCKET: station_bucket(clean, "station_id")})
 
 
 def with_day_month(daily_rows: DataFrame) -> DataFrame:
-    return daily_rows.withColumn(MONTH, month_of(F.col("day")))
+    return daily_rows.withColumns({
+        MONTH: month_of(F.col("day")),
+        BUCKET: station_bucket(daily_rows, "station_id")})
 
 
 def _clean(wh: st.Warehouse, sources: Sources) -> None:
@@ -127,7 +143,7 @@ def _clean(wh: st.Warehouse, sources: Sources) -> None:
     """
     clean, rejects = cleaning.clean_readings(sources.readings)
     wh.overwrite(rejects, READING_REJECTS, ["batch_id"])
-    wh.overwrite(with_reading_month(clean), CLEAN_READINGS, [MONTH])
+    wh.overwrite(with_reading_month(clean), CLEAN_READINGS, PARTS)
     for raw, cleaner, clean_name, reject_name in (
             (sources.notices, cleaning.clean_notifications, CLEAN_NOTICES,
              NOTICE_REJECTS),
@@ -143,10 +159,10 @@ def _daily(wh: st.Warehouse, match: str) -> None:
                                    wh.read(CLEAN_STATIONS),
                                    wh.read(CLEAN_NOTICES))
     wh.overwrite(with_reading_month(enrich.enrich(readings, stations, notices,
-                                                  match)), ENRICHED, [MONTH])
+                                                  match)), ENRICHED, PARTS)
     per_day = daily.daily_weather(readings, stations, notices, match)
     wh.overwrite(with_day_month(daily.with_indicators(per_day)), DAILY,
-                 [MONTH])
+                 PARTS)
 
 
 def add_dimension_members(wh: st.Warehouse, days: DataFrame,
@@ -177,10 +193,10 @@ def _fact(wh: st.Warehouse) -> None:
     new = fact_rows(wh, wh.read(DAILY))
     current = wh.read_or_none(FACT, fact.STORED_FACT_SCHEMA)
     if current is None:
-        wh.overwrite(new, FACT, [fact.FACT_PARTITION])
+        wh.overwrite(new, FACT, fact.FACT_PARTITIONS)
         return
     changed = new.subtract(current.select(*new.columns))
-    wh.upsert(changed, FACT, fact.FACT_KEYS, fact.FACT_PARTITION,
+    wh.upsert(changed, FACT, fact.FACT_KEYS, fact.FACT_PARTITIONS,
               fact.STORED_FACT_SCHEMA)
 
 
