@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from climstar.functions.text import equals_ignore_case, label_key
+
 # Severity labels in rank order 0..3.
 SEVERITIES = ["RAS", "Jaune", "Orange", "Rouge"]
 # Precipitation types accepted by cleaning; anything else becomes "Aucune".
@@ -17,9 +19,19 @@ COLOURS = ["vert", "jaune", "orange", "rouge"]
 
 def severity_rank(c: Column) -> Column:
     """RAS 0, Jaune 1, Orange 2, Rouge 3 ignoring case; anything else 0."""
-    lc = F.lower(c)
-    return (F.when(lc == "jaune", 1).when(lc == "orange", 2)
-            .when(lc == "rouge", 3).otherwise(0))
+    return (F.when(equals_ignore_case(c, "jaune"), 1)
+            .when(equals_ignore_case(c, "orange"), 2)
+            .when(equals_ignore_case(c, "rouge"), 3).otherwise(0))
+
+
+def severity_key(c: Column) -> Column:
+    """The severity label lower-cased (any other text lower-cased too)."""
+    return label_key(c, SEVERITIES)
+
+
+def precip_type_key(c: Column) -> Column:
+    """The precipitation type lower-cased (any other text too)."""
+    return label_key(c, PRECIP_TYPES)
 
 
 def severity_label(rank: Column) -> Column:

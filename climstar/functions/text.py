@@ -32,10 +32,42 @@ def ctrl_trim(c: Column) -> Column:
     return F.btrim(c, F.lit(_EDGE_CHARS))
 
 
+def _pattern_of(word: str) -> str:
+    """Anchored regular expression matching ``word`` ignoring case.
+
+    ASCII letters fold as ASCII only; Unicode folding is switched on only for
+    a word with other letters (``Grêle``).  For the fixed labels used here
+    this accepts exactly the texts whose ``lower`` equals the lower-cased
+    word.
+    """
+    flags = "(?i)" if word.isascii() else "(?iu)"
+    return flags + "^" + r"\Q" + word + r"\E" + "$"
+
+
+def equals_ignore_case(c: Column, word: str) -> Column:
+    """``lower(c) = lower(word)``, NULL when ``c`` is NULL.
+
+    A case-insensitive match instead of ``lower``: Spark's ``lower`` and
+    ``upper`` load Unicode case tables on their first use in an executor,
+    which costs seconds per JVM; a regular expression match does not.
+    """
+    return c.rlike(_pattern_of(word))
+
+
+def label_key(c: Column, labels: list[str]) -> Column:
+    """The lower-cased label ``c`` spells in any case; ``lower(c)`` for a
+    text that is none of ``labels`` (so always equal to ``lower(c)``)."""
+    out = F.lower(c)
+    for word in reversed(labels):
+        out = F.when(equals_ignore_case(c, word), F.lit(word.lower())
+                     ).otherwise(out)
+    return F.when(c.isNotNull(), out)
+
+
 def is_missing(c: Column) -> Column:
     """Null, empty after trimming, or the word ``null`` in any case."""
     t = ctrl_trim(c)
-    return c.isNull() | (t == "") | (F.lower(t) == "null")
+    return c.isNull() | (t == "") | equals_ignore_case(t, "null")
 
 
 def present(c: Column) -> Column:
@@ -116,8 +148,10 @@ def whitelist(c: Column, allowed: list[str], default: str) -> Column:
     The input's own spelling is kept.
     """
     t = ctrl_trim(c)
-    return F.when(F.lower(t).isin([a.lower() for a in allowed]), t).otherwise(
-        F.lit(default))
+    known = F.lit(False)
+    for word in allowed:
+        known = known | F.coalesce(equals_ignore_case(t, word), F.lit(False))
+    return F.when(known, t).otherwise(F.lit(default))
 
 
 def pack(fields: list[Column], sep: str = "|") -> Column:

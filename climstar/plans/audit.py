@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climstar.functions import text as tx
+from climstar.functions.severity import precip_type_key, severity_key
 from climstar.plans import cleaning
 from climstar.plans.pipeline_sql import CLEAN_CTES
 from climstar.plans.warehouse import (CLEAN_NOTICES, CLEAN_READINGS,
@@ -120,8 +121,8 @@ def load_batch_audit(sources: Sources, reading_rejects: DataFrame,
 def notice_conflicts(clean_notices: DataFrame) -> DataFrame:
     """Station-days with several notifications; whether they disagree and
     which one is used."""
-    values = F.struct("precip_mm", F.lower("type_precip"),
-                      F.lower("severity_index"))
+    values = F.struct("precip_mm", precip_type_key(F.col("type_precip")),
+                      severity_key(F.col("severity_index")))
     latest = F.max_by(F.struct("precip_mm", "severity_index"),
                       F.struct(*[F.col(c) for c in cleaning.NOTICE_ORDER]))
     return (clean_notices.groupBy("station_code", "notif_date")

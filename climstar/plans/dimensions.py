@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from climstar.functions.calendar import calendar_columns
-from climstar.functions.severity import rank_colour, severity_rank
+from climstar.functions.severity import (precip_type_key, rank_colour,
+                                         severity_key, severity_rank)
 from climstar.operators.keys import assign_keys
 
 DIM_TEMPS_SCHEMA = T.StructType([
@@ -123,8 +124,8 @@ def dim_alerte_members(daily: DataFrame) -> DataFrame:
     """
     pairs = daily.where(F.col("type_precip").isNotNull()
                         & F.col("severity_index").isNotNull())
-    grouped = (pairs.groupBy(F.lower("type_precip").alias("_t"),
-                             F.lower("severity_index").alias("_s"))
+    grouped = (pairs.groupBy(precip_type_key(F.col("type_precip")).alias("_t"),
+                             severity_key(F.col("severity_index")).alias("_s"))
                .agg(F.min("type_precip").alias("type_precip"),
                     F.min("severity_index").alias("severity_index")))
     rank = severity_rank(F.col("severity_index"))
@@ -140,7 +141,7 @@ def build_dim_alerte(daily: DataFrame, existing: DataFrame | None
     members = dim_alerte_members(daily)
     if existing is not None:
         existing = existing.select(
-            "id_alerte", F.lower("type_precip").alias("_t"),
-            F.lower("severity_index").alias("_s"))
+            "id_alerte", precip_type_key(F.col("type_precip")).alias("_t"),
+            severity_key(F.col("severity_index")).alias("_s"))
     new = assign_keys(members, existing, ["_t", "_s"], "id_alerte")
     return _conform(new, DIM_ALERTE_SCHEMA)

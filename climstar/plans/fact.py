@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from climstar.functions.calendar import yyyymmdd
-from climstar.functions.severity import severity_label
+from climstar.functions.severity import severity_key, severity_label
 
 FACT_SCHEMA = T.StructType([
     T.StructField("id_releve", T.LongType()),
@@ -44,7 +44,8 @@ def alert_for_label(dim_alerte: DataFrame) -> DataFrame:
     At most one row per distinct severity spelling, which cleaning limits to
     four labels ignoring case, so the lookup is safe to broadcast.
     """
-    return (dim_alerte.groupBy(F.lower("severity_index").alias("_label"))
+    return (dim_alerte.groupBy(severity_key(F.col("severity_index"))
+                              .alias("_label"))
             .agg(F.max("id_alerte").alias("id_alerte")))
 
 
@@ -61,7 +62,7 @@ def build_fact(daily: DataFrame, dim_temps: DataFrame, dim_station: DataFrame,
     temps = dim_temps.select(F.col("date_complete").alias("day"), "id_temps")
     stations = dim_station.select(F.col("code_station").alias("station_id"),
                                   "id_station")
-    label = F.lower(severity_label(F.col("severity_rank")))
+    label = severity_key(severity_label(F.col("severity_rank")))
     buckets = int(daily.sparkSession.conf.get(BUCKETS_CONF, "1"))
     keyed = (daily.join(F.broadcast(temps), "day")
              .join(stations, "station_id")
