@@ -57,11 +57,9 @@ class Touched:
 
 
 def only_batches(sources: Sources, pending: DataFrame) -> Sources:
-    ids = pending.select("batch_id")
-    return Sources(sources.readings.join(ids, "batch_id", "left_semi"),
-                   sources.notices.join(ids, "batch_id", "left_semi"),
-                   sources.sheets.join(ids, "batch_id", "left_semi"),
-                   sources.locations)
+    new = W.in_batches(pending)
+    return Sources(sources.readings.where(new), sources.notices.where(new),
+                   sources.sheets.where(new), sources.locations)
 
 
 def merge_clean(wh: st.Warehouse, new: Sources, unit: str = "batch_id",

@@ -102,13 +102,26 @@ def load_batches(sources: Sources) -> DataFrame:
 # ------------------------------------------------------------------ steps
 
 
+def in_batches(pending: DataFrame) -> F.Column:
+    """A predicate selecting the rows of the load batches in ``pending``.
+
+    The batch list has one small row per batch and is read on the driver;
+    as a literal ``IN`` list the predicate reaches the Parquet scan, and
+    the cleaning rules run on the new batches' rows only (a semi join would
+    let the planner push them below the join onto every batch).
+    """
+    ids = sorted(r.batch_id for r in
+                 pending.select("batch_id").distinct().collect())
+    return F.col("batch_id").isin(ids) if ids else F.lit(False)
+
+
 def _stage(wh: st.Warehouse, sources: Sources, pending: DataFrame) -> None:
+    new = in_batches(pending)
     for df, packer, name in (
             (sources.readings, staging.pack_readings, staging.RAW_READINGS),
             (sources.notices, staging.pack_notices, staging.RAW_NOTICES),
             (sources.sheets, staging.pack_sheets, staging.RAW_STATIONS)):
-        rows = df.join(pending.select("batch_id"), "batch_id", "left_semi")
-        wh.replace_partitions(packer(rows), name, ["batch_id"])
+        wh.replace_partitions(packer(df.where(new)), name, ["batch_id"])
 
 
 def month_of(c: F.Column) -> F.Column:
@@ -223,7 +236,11 @@ def build_warehouse(wh: st.Warehouse, sources: Sources,
     applied = st.applied_batches(wh)
     pending = load_batches(sources).join(applied.select("batch_id"),
                                          "batch_id", "left_anti")
-    if not pending.isEmpty():
+    # One row per batch: kept on the driver so that the three raw tables
+    # are not rescanned each time the list is used.
+    listed = pending.collect()
+    pending = wh.spark.createDataFrame(listed, pending.schema)
+    if listed:
         if applied.isEmpty():
             _bulk_load(wh, sources, pending, match)
         else:
