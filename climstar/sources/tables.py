@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -71,10 +72,35 @@ SCHEMAS = {READINGS: READINGS_SCHEMA, NOTICES: NOTICES_SCHEMA,
            SHEETS: SHEETS_SCHEMA, LOCATIONS: LOCATIONS_SCHEMA}
 
 
+# Lineage columns that tell the rows of a raw table apart (copies aside).
+LINEAGE = {READINGS: ["batch_id", "source_file", "line_no"],
+           NOTICES: ["batch_id", "source_file", "file_pos"],
+           SHEETS: ["batch_id", "source_file", "sheet_name", "row_no"]}
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one raw table ``<source_dir>/<name>.parquet`` with its schema."""
     path = os.path.join(source_dir, f"{name}.parquet")
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    df = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spread_over_cores(df, LINEAGE[name]) if name in LINEAGE else df
+
+
+def spread_over_cores(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Spread a raw table whose scan yields fewer splits than there are cores.
+
+    Parsing the raw text is the CPU-heavy part of a load, and staging,
+    cleaning and rejects each parse every row.  A table held in few large
+    row groups (a row group is never split) would be parsed by a few tasks
+    while the other cores idle.  Such a table is at most a few splits in
+    size, so it is hash-partitioned on its lineage (a retried task gets the
+    same rows) and kept in executor memory, spilling to disk, for the steps
+    of the load to share.  A large input is already split by the scan and
+    is returned unchanged: no shuffle or cache is added to it.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 @dataclass(frozen=True)
