@@ -8,6 +8,8 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,12 +17,12 @@ from pyspark.sql import functions as F
 _EDGE_CHARS = "".join(chr(i) for i in range(0x21))
 
 # Shapes of well-formed fields, matched after trimming.
-SIGNED_INT = r"^-?[0-9]+$"
-UNSIGNED_INT = r"^[0-9]+$"
-UNSIGNED_INT_OR_POINT_ZERO = r"^[0-9]+(\.0)?$"
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+SIGNED_INT = r"^-?[0-9]+\z"
+UNSIGNED_INT = r"^[0-9]+\z"
+UNSIGNED_INT_OR_POINT_ZERO = r"^[0-9]+(\.0)?\z"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Wide enough to compare a value with its bounds before rounding.
 WIDE_DECIMAL = "decimal(38,18)"
@@ -41,7 +43,7 @@ def _pattern_of(word: str) -> str:
     word.
     """
     flags = "(?i)" if word.isascii() else "(?iu)"
-    return flags + "^" + r"\Q" + word + r"\E" + "$"
+    return flags + "^" + r"\Q" + word + r"\E\z"
 
 
 def equals_ignore_case(c: Column, word: str) -> Column:
@@ -87,13 +89,13 @@ def _try_int(c: Column) -> Column:
 def valid_int(c: Column, pattern: str = SIGNED_INT) -> Column:
     """True when the trimmed field has the shape and fits a 32-bit int."""
     t = ctrl_trim(c)
-    digits = F.regexp_replace(t, r"\.0$", "")
+    digits = F.regexp_replace(t, r"\.0\z", "")
     return matches(t, pattern) & _try_int(digits).isNotNull()
 
 
 def to_int(c: Column) -> Column:
     """Integer of a field already known to be valid (``x`` or ``x.0``)."""
-    return _try_int(F.regexp_replace(ctrl_trim(c), r"\.0$", ""))
+    return _try_int(F.regexp_replace(ctrl_trim(c), r"\.0\z", ""))
 
 
 def is_plain_decimal(c: Column) -> Column:
@@ -160,3 +162,15 @@ def pack(fields: list[Column], sep: str = "|") -> Column:
     ``concat_ws`` skips NULLs, so each field is defaulted first.
     """
     return F.concat_ws(sep, *[F.coalesce(f, F.lit("null")) for f in fields])
+
+
+def unpack(payload: Column, names: Sequence[str], sep: str = "|"
+           ) -> list[Column]:
+    """The fields of a packed payload, by position.
+
+    The last field is all that follows, so it keeps its own separators.  The
+    text ``null`` becomes NULL; a field that is missing is NULL.
+    """
+    parts = F.split(payload, rf"\Q{sep}\E", len(names))
+    fields = [F.try_element_at(parts, F.lit(i + 1)) for i in range(len(names))]
+    return [F.when(f != "null", f).alias(n) for f, n in zip(fields, names)]

@@ -349,8 +349,9 @@ def load_in_order(wh: st.Warehouse, sources: Sources,
     if batches_per_step is None:
         W.build_warehouse(wh, sources, match)
         return st.applied_batches(wh)
-    done = st.applied_batches(wh).select("batch_id")
-    todo = (ordered_batches(sources).join(done, "batch_id", "left_anti")
+    done = st.applied_batches(wh).select("batch_id", "load_ts")
+    todo = (ordered_batches(sources)
+            .join(done, ["batch_id", "load_ts"], "left_anti")
             .orderBy("position").select("load_ts").collect())
     cuts = [todo[i - 1].load_ts
             for i in range(batches_per_step, len(todo), batches_per_step)]
@@ -358,6 +359,8 @@ def load_in_order(wh: st.Warehouse, sources: Sources,
         cuts.append(todo[-1].load_ts)
     for cut in cuts:
         W.build_warehouse(wh, sources.up_to(cut), match)
+    # A further part of a batch may carry a load time already passed.
+    W.build_warehouse(wh, sources, match)
     return st.applied_batches(wh)
 
 
@@ -375,13 +378,13 @@ def batch_and_time(sources: Sources, batch_id: int | None = None):
 
 def warehouse_through(spark, source_dir: str, batch_id: int | None = None,
                       match: str = enrich.STATION_DAY):
-    """A warehouse built over every batch loaded before batch B, then
-    brought up to date with B by an increment; returns it and B."""
+    """A warehouse built over all other rows loaded up to batch B's last,
+    then brought up to date with B by an increment; returns it and B."""
     sources = Sources.from_dir(spark, source_dir)
     b, ts = batch_and_time(sources, batch_id)
     wh = st.Warehouse(spark, f"{W.warehouse_root(spark, source_dir, match)}"
                              f"-through-{b}")
-    W.build_warehouse(wh, sources.before(ts), match)
+    W.build_warehouse(wh, sources.up_to(ts).without(b), match)
     W.build_warehouse(wh, sources.up_to(ts), match)
     return wh, b
 
@@ -412,8 +415,14 @@ def incremental_fact_upsert_job(spark, source_dir: str,
 
 def affected_station_days_job(spark, source_dir: str,
                               batch_id: int | None = None) -> DataFrame:
-    """Station-days whose fact row batch B (default: the last) adds or
-    changes."""
+    """Station-days whose fact row batch B adds or changes.
+
+    By default B is the last batch that brought station sheets.
+    """
+    if batch_id is None:
+        sheets = Sources.from_dir(spark, source_dir).sheets
+        last = sheets.orderBy(F.desc("load_ts"), F.desc("batch_id")).first()
+        batch_id = last.batch_id if last else None
     wh, b = warehouse_through(spark, source_dir, batch_id)
     return changes_of(wh, b)
 

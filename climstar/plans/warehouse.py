@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from climstar.plans import cleaning, daily, dimensions, enrich, fact, staging
 from climstar.session import source_key, work_root
 from climstar.sources import store as st
-from climstar.sources.tables import Sources
+from climstar.sources.tables import NOTICES, READINGS, SHEETS, Sources
 
 CLEAN_READINGS, READING_REJECTS = "clean_readings", "reading_rejects"
 CLEAN_NOTICES, NOTICE_REJECTS = "clean_notifications", "notice_rejects"
@@ -90,13 +90,19 @@ def scratch_store(spark: SparkSession, source_dir: str, purpose: str
     return st.Warehouse(spark, root)
 
 
+def load_parts(sources: Sources) -> DataFrame:
+    """What each load brought: source table, load batch and load time."""
+    parts = [df.select(F.lit(name).alias("source"), "batch_id", "load_ts")
+             for name, df in ((READINGS, sources.readings),
+                              (NOTICES, sources.notices),
+                              (SHEETS, sources.sheets))]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).distinct()
+
+
 def load_batches(sources: Sources) -> DataFrame:
     """One row per load batch of the sources with its (latest) load time."""
-    cols = ["batch_id", "load_ts"]
-    every = (sources.readings.select(*cols)
-             .unionByName(sources.notices.select(*cols))
-             .unionByName(sources.sheets.select(*cols)))
-    return every.groupBy("batch_id").agg(F.max("load_ts").alias("load_ts"))
+    return (load_parts(sources).groupBy("batch_id")
+            .agg(F.max("load_ts").alias("load_ts")))
 
 
 # ------------------------------------------------------------------ steps
@@ -229,24 +235,27 @@ def build_warehouse(wh: st.Warehouse, sources: Sources,
                     match: str = enrich.STATION_DAY) -> DataFrame:
     """Apply every batch of ``sources`` not yet applied; return table counts.
 
+    A batch of which a further part has arrived is applied again as a whole,
+    so ``sources`` must still hold its earlier rows.
     ``match`` selects how notifications are matched to readings (see
     :mod:`climstar.plans.enrich`).
     """
     enrich.check_match(match)
-    applied = st.applied_batches(wh)
-    pending = load_batches(sources).join(applied.select("batch_id"),
-                                         "batch_id", "left_anti")
-    # One row per batch: kept on the driver so that the three raw tables
-    # are not rescanned each time the list is used.
-    listed = pending.collect()
-    pending = wh.spark.createDataFrame(listed, pending.schema)
+    applied = st.applied_loads(wh)
+    # One row per source and batch: kept on the driver so that the three raw
+    # tables are not rescanned each time the list is used.
+    parts = load_parts(sources)
+    listed = parts.join(applied, parts.columns, "left_anti").collect()
     if listed:
+        loads = wh.spark.createDataFrame(listed, st.LEDGER_SCHEMA)
+        pending = loads.groupBy("batch_id").agg(
+            F.max("load_ts").alias("load_ts"))
         if applied.isEmpty():
             _bulk_load(wh, sources, pending, match)
         else:
             from climstar.plans.incremental import apply_increment
             apply_increment(wh, sources, pending, match)
-        st.record_batches(wh, pending)
+        st.record_loads(wh, loads)
     return table_counts(star_of(wh))
 
 

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from climstar.sources.tables import ntz_literal
+
 READING_FIELDS = ["reading_time", "st_id", "temp_c", "hum_pct", "wind_speed"]
 NOTICE_FIELDS = ["notice_date", "station_code", "precip_mm", "type_precip",
                  "severity_index", "alert_msg"]
@@ -73,7 +75,7 @@ def read_readings_csv(spark: SparkSession, folder: str, batch_id: int,
     return (lines.where((F.col("line_no") > 1) & (F.col("value") != ""))
             .select(F.lit(batch_id).cast("long").alias("batch_id"),
                     "source_file", "line_no",
-                    F.lit(load_ts).cast("timestamp_ntz").alias("load_ts"),
+                    ntz_literal(load_ts).alias("load_ts"),
                     *[F.try_element_at(fields, F.lit(i + 1)).alias(f)
                       for i, f in enumerate(READING_FIELDS)]))
 
@@ -94,5 +96,5 @@ def read_notifications_json(spark: SparkSession, folder: str, batch_id: int,
     return rows.select(
         F.lit(batch_id).cast("long").alias("batch_id"), "source_file",
         (F.row_number().over(in_file) - 1).cast("int").alias("file_pos"),
-        F.lit(load_ts).cast("timestamp_ntz").alias("load_ts"),
+        ntz_literal(load_ts).alias("load_ts"),
         *NOTICE_FIELDS)

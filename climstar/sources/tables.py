@@ -11,8 +11,8 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, TS = T.StringType(), T.TimestampNTZType()
@@ -72,35 +72,18 @@ SCHEMAS = {READINGS: READINGS_SCHEMA, NOTICES: NOTICES_SCHEMA,
            SHEETS: SHEETS_SCHEMA, LOCATIONS: LOCATIONS_SCHEMA}
 
 
-# Lineage columns that tell the rows of a raw table apart (copies aside).
-LINEAGE = {READINGS: ["batch_id", "source_file", "line_no"],
-           NOTICES: ["batch_id", "source_file", "file_pos"],
-           SHEETS: ["batch_id", "source_file", "sheet_name", "row_no"]}
-
-
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one raw table ``<source_dir>/<name>.parquet`` with its schema."""
     path = os.path.join(source_dir, f"{name}.parquet")
-    df = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return spread_over_cores(df, LINEAGE[name]) if name in LINEAGE else df
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def spread_over_cores(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Spread a raw table whose scan yields fewer splits than there are cores.
+def ntz_literal(value) -> Column:
+    """A load time as a literal without a zone, whatever zone the driver is in.
 
-    Parsing the raw text is the CPU-heavy part of a load, and staging,
-    cleaning and rejects each parse every row.  A table held in few large
-    row groups (a row group is never split) would be parsed by a few tasks
-    while the other cores idle.  Such a table is at most a few splits in
-    size, so it is hash-partitioned on its lineage (a retried task gets the
-    same rows) and kept in executor memory, spilling to disk, for the steps
-    of the load to share.  A large input is already split by the scan and
-    is returned unchanged: no shuffle or cache is added to it.
+    ``value`` is a datetime or its text.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys).persist(StorageLevel.MEMORY_AND_DISK)
+    return F.lit(str(value)).cast("timestamp_ntz")
 
 
 @dataclass(frozen=True)
@@ -121,8 +104,7 @@ class Sources:
 
     def up_to(self, max_load_ts) -> "Sources":
         """Only the rows loaded at or before ``max_load_ts`` (a literal)."""
-        from pyspark.sql import functions as F
-        cut = F.lit(max_load_ts).cast("timestamp_ntz")
+        cut = ntz_literal(max_load_ts)
         return Sources(self.readings.where(F.col("load_ts") <= cut),
                        self.notices.where(F.col("load_ts") <= cut),
                        self.sheets.where(F.col("load_ts") <= cut),
@@ -130,9 +112,14 @@ class Sources:
 
     def before(self, load_ts) -> "Sources":
         """Only the rows loaded strictly before ``load_ts`` (a literal)."""
-        from pyspark.sql import functions as F
-        cut = F.lit(load_ts).cast("timestamp_ntz")
+        cut = ntz_literal(load_ts)
         return Sources(self.readings.where(F.col("load_ts") < cut),
                        self.notices.where(F.col("load_ts") < cut),
                        self.sheets.where(F.col("load_ts") < cut),
                        self.locations)
+
+    def without(self, batch_id: int) -> "Sources":
+        """All rows but those of one load batch."""
+        other = F.col("batch_id") != batch_id
+        return Sources(self.readings.where(other), self.notices.where(other),
+                       self.sheets.where(other), self.locations)

@@ -49,6 +49,24 @@ def test_increment_equals_rebuild(spark, small):
     assert want.exceptAll(got).isEmpty()
 
 
+def test_parts_of_a_batch_that_arrive_later_are_loaded(spark, small, tmp_path):
+    """A batch's station sheets, then its readings, then its notices."""
+    _, sources, b, ts = small
+    upto = sources.up_to(ts)
+    none = upto.without(b)
+    wh = st.Warehouse(spark, str(tmp_path / "parts"))
+    W.build_warehouse(wh, Sources(none.readings, none.notices, upto.sheets,
+                                  upto.locations))
+    W.build_warehouse(wh, Sources(upto.readings, none.notices, upto.sheets,
+                                  upto.locations))
+    W.build_warehouse(wh, upto)
+    got, want = I.fact_by_natural_key(wh), rebuilt_days(upto)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).isEmpty()
+    assert st.applied_loads(wh).count() == W.load_parts(upto).count()
+    assert st.applied_batches(wh).count() == W.load_batches(upto).count()
+
+
 def test_increment_keeps_enriched_readings(spark, small):
     src, sources, b, ts = small
     wh, _ = I.warehouse_through(spark, src, b)
@@ -65,7 +83,7 @@ def test_increment_keeps_enriched_readings(spark, small):
 def test_affected_days_equal_brute_force_diff(spark, small):
     src, sources, b, ts = small
     got = I.affected_station_days_job(spark, src, b)
-    before = rebuilt_days(sources.before(ts)).alias("b")
+    before = rebuilt_days(sources.up_to(ts).without(b)).alias("b")
     after = rebuilt_days(sources.up_to(ts)).alias("a")
     keys = ["code_station", "date_complete"]
     same = F.lit(True)

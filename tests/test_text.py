@@ -47,3 +47,20 @@ def test_label_keys_and_rank_match_lower(spark):
         assert row.w == want, row
     assert {s.lower() for s in SEVERITIES} == {"ras", "jaune", "orange",
                                                 "rouge"}
+
+
+def test_line_ends_after_a_field_are_not_ignored(spark):
+    for end in ("\u0085", "\u2028"):
+        row = spark.createDataFrame([("Rouge" + end, "12.5" + end)],
+                                    "label string, number string")
+        label, number = row.select(
+            tx.equals_ignore_case(F.col("label"), "Rouge"),
+            F.col("number").rlike(tx.PLAIN_DECIMAL)).first()
+        assert not label and not number
+
+
+def test_payloads_come_back_with_pipes_in_the_last_field(spark):
+    row = spark.createDataFrame([("a", None, "x|y|")], "p string, q string, r string")
+    packed = row.select(tx.pack([F.col(c) for c in "pqr"]).alias("payload"))
+    back = packed.select(*tx.unpack(F.col("payload"), ["p", "q", "r"]))
+    assert back.first() == row.first()
