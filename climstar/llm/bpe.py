@@ -14,6 +14,7 @@ from __future__ import annotations
 import codecs
 from array import array
 from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 import regex
@@ -27,88 +28,120 @@ from climstar.llm.vocabulary import SPLIT_PATTERN, read_ranks
 START = -1
 
 
-class State:
-    """The bytes still open behind the token ``last``.
+class State(NamedTuple):
+    """The bytes still open behind the last token given out.
 
-    ``ends[i]`` is the last token of pending[:i], and ``open`` are the places
+    ``ends[i]`` is the last token of pending[:i], and ``begun`` are the places
     where a token may have begun that is not complete yet.
     """
 
-    __slots__ = ("last", "pending", "ends", "open", "steps", "final")
-
-    def __init__(self, last: int, pending: bytes, ends: tuple[int, ...],
-                 begun: tuple[int, ...]):
-        self.last, self.pending, self.ends, self.open = last, pending, ends, begun
-        self.steps: dict[int, tuple[State, tuple[int, ...]]] = {}
-        self.final: tuple[int, ...] | None = None
+    pending: bytes
+    ends: tuple[int, ...]
+    begun: tuple[int, ...]
 
 
 class Transducer:
-    """Encodes words of one vocabulary; keeps up to ``limit`` states."""
+    """Encodes words of one vocabulary; keeps up to ``limit`` states.
+
+    States are numbered in steps of 256, so that ``steps[state + byte]`` is the
+    next state. Where tokens leave on the way, it is instead ``~i``, and
+    ``leaving[i]`` holds the next state and the tokens.
+    """
 
-    def __init__(self, ranks: dict[bytes, int], limit: int = 150_000):
+    def __init__(self, ranks: dict[bytes, int], limit: int = 600_000):
         self.ranks, self.limit = ranks, limit
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.sizes = {rank: len(token) for token, rank in ranks.items()}
         self.openings = {token[:i] for token in ranks for i in range(len(token))}
+        self.halves: dict[int, tuple[int, ...]] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
         self.forget()
 
     def forget(self) -> None:
-        self.states: dict[tuple[int, bytes], State] = {}
-        self.start = State(START, b"", (START,), (0,))
-        if len(self.pairs) > 4 * self.limit:
+        self.states = [State(b"", (START,), (0,))]
+        self.numbers: dict[tuple[int, bytes], int] = {}
+        self.steps: dict[int, int] = {}
+        self.leaving: list[tuple[int, tuple[int, ...]]] = []
+        if len(self.pairs) > 2 * self.limit:
             self.pairs.clear()
 
-    def merge(self, text: bytes) -> list[int]:
-        """BPE by its definition, for the few bytes of two tokens."""
-        rank_of, none = self.ranks.get, len(self.ranks)
-        parts = [text[i:i + 1] for i in range(len(text))]
-        ranks = [rank_of(text[i:i + 2], none) for i in range(len(text) - 1)]
-        while ranks and (best := min(ranks)) < none:
-            i = ranks.index(best)
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = rank_of(parts[i - 1] + parts[i], none)
-            if i < len(ranks):
-                ranks[i] = rank_of(parts[i] + parts[i + 1], none)
-        return [self.ranks[p] for p in parts]
-
-    def follows(self, left: int, token: int) -> bool:
-        """Whether BPE leaves ``token`` whole behind ``left``."""
-        known = self.pairs.get((left, token))
-        if known is None:
-            pair = [token] if left == START else [left, token]
-            known = self.merge(b"".join(self.tokens[t] for t in pair)) == pair
-            self.pairs[left, token] = known
+    def last_merge(self, token: int) -> tuple[int, ...]:
+        """The two tokens last merged into ``token``; none for a single byte.
+
+        A token that BPE never makes of its own bytes counts as more parts.
+        """
+        if (known := self.halves.get(token)) is None:
+            text = self.tokens[token]
+            parts = [text[i:i + 1] for i in range(len(text))]
+            while len(parts) > 2:
+                rank, i = min((self.ranks.get(a + b, token), i)
+                              for i, (a, b) in enumerate(zip(parts, parts[1:])))
+                if rank >= token:
+                    break
+                parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            known = self.halves[token] = tuple(
+                self.ranks[p] for p in parts) if len(parts) > 1 else ()
         return known
 
-    def step(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
-        """Read one byte: the next state and the tokens that are now sure."""
-        pending = state.pending + bytes((byte,))
-        n = len(pending)
-        for begin in state.open:
-            token = self.ranks.get(pending[begin:])
-            if token is not None and self.follows(state.ends[begin], token):
-                break
-        ends = (*state.ends, token)
-        begun = [i for i in state.open if pending[i:] in self.openings] + [n]
+    def follows(self, left: int, token: int) -> bool:
+        """Whether BPE leaves ``token`` whole behind ``left``.
+
+        The merges on both sides of their border are undone, latest first. One
+        across the border must never have been due before the one undone.
+        """
+        if len(self.last_merge(token)) > 2:
+            return False
+        if left == START:
+            return True
+        due = len(self.ranks)
+        while self.ranks.get(self.tokens[left] + self.tokens[token], due) >= due:
+            before, behind = self.last_merge(left), self.last_merge(token)
+            if before and (left > token or not behind):
+                due, left = left, before[-1]
+            elif behind:  # of equal merges the left one comes first
+                due, token = token + 1, behind[0]
+            else:
+                return True
+        return False
+
+    def step(self, state: int, byte: int) -> int:
+        """Add the way on from a state: the next one and the tokens now sure."""
+        pending, ends, open_places = self.states[state >> 8]
+        pending += bytes((byte,))
+        begun, last = [], None
+        for place in open_places:
+            piece = pending[place:]
+            if last is None and (token := self.ranks.get(piece)) is not None:
+                pair = ends[place], token
+                if (fits := self.pairs.get(pair)) is None:
+                    fits = self.pairs[pair] = self.follows(*pair)
+                if fits:
+                    last = token
+            if piece in self.openings:
+                begun.append(place)
+        ends += (last,)
         # What all places have behind them in common is sure.
-        heads = set(begun)
-        while len(heads) > 1:
-            last = max(heads)
-            heads.remove(last)
-            heads.add(last - self.sizes[ends[last]])
-        sure = heads.pop()
+        sure = len(pending)
+        for place in begun:
+            while sure != place:
+                if sure > place:
+                    sure -= self.sizes[ends[sure]]
+                else:
+                    place -= self.sizes[ends[place]]
+        begun.append(len(pending))
         key = ends[sure], pending[sure:]
-        if key not in self.states:
-            self.states[key] = State(*key, ends[sure:],
-                                     tuple(i - sure for i in begun))
-        step = state.steps[byte] = self.states[key], self._tokens(ends, sure)
-        return step
-
-    def _tokens(self, ends: tuple[int, ...], end: int) -> tuple[int, ...]:
+        to = self.numbers.get(key)
+        if to is None:
+            to = self.numbers[key] = len(self.states) << 8
+            self.states.append(State(key[1], ends[sure:],
+                                     tuple([i - sure for i in begun])))
+        if sure:
+            self.leaving.append((to, self.path(ends, sure)))
+            to = ~(len(self.leaving) - 1)
+        self.steps[state + byte] = to
+        return to
+
+    def path(self, ends: tuple[int, ...], end: int) -> tuple[int, ...]:
         tokens = []
         while end:
             tokens.append(ends[end])
@@ -120,14 +153,18 @@ class Transducer:
             return [whole]
         if len(self.states) > self.limit:
             self.forget()
-        state, out = self.start, []
+        state, out, steps = 0, [], self.steps
         for byte in word:
-            state, sure = state.steps.get(byte) or self.step(state, byte)
-            if sure:
+            to = steps.get(state + byte)
+            if to is None:
+                to = self.step(state, byte)
+            if to < 0:
+                to, sure = self.leaving[~to]
                 out += sure
-        if state.final is None:
-            state.final = self._tokens(state.ends, len(state.pending))
-        return out + list(state.final)
+            state = to
+        pending, ends, _ = self.states[state >> 8]
+        out += self.path(ends, len(pending))
+        return out
 
 
 #: A space beside other white space, where text can't be cut before a space.
@@ -142,7 +179,7 @@ class TextEncoder(dict):
     ``limit`` chunks are remembered.
     """
 
-    def __init__(self, ranks: dict[bytes, int], limit: int = 200_000):
+    def __init__(self, ranks: dict[bytes, int], limit: int = 500_000):
         super().__init__()
         self.word, self.limit = Transducer(ranks).encode, limit
         self.split = regex.compile(SPLIT_PATTERN).findall
