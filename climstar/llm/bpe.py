@@ -32,7 +32,8 @@ class State(NamedTuple):
     """The bytes still open behind the last token given out.
 
     ``ends[i]`` is the last token of pending[:i], and ``begun`` are the places
-    where a token may have begun that is not complete yet.
+    where a token may have begun that is not complete yet. ``ends[0]`` is only
+    kept while such a token may begin there, so that more states are alike.
     """
 
     pending: bytes
@@ -48,21 +49,21 @@ class Transducer:
     ``leaving[i]`` holds the next state and the tokens.
     """
 
-    def __init__(self, ranks: dict[bytes, int], limit: int = 600_000):
+    def __init__(self, ranks: dict[bytes, int], limit: int = 300_000):
         self.ranks, self.limit = ranks, limit
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.sizes = {rank: len(token) for token, rank in ranks.items()}
-        self.openings = {token[:i] for token in ranks for i in range(len(token))}
+        self.openings = {token[:i] for token in ranks for i in range(1, len(token))}
         self.halves: dict[int, tuple[int, ...]] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
         self.forget()
 
     def forget(self) -> None:
         self.states = [State(b"", (START,), (0,))]
-        self.numbers: dict[tuple[int, bytes], int] = {}
+        self.numbers: dict[State, int] = {}
         self.steps: dict[int, int] = {}
         self.leaving: list[tuple[int, tuple[int, ...]]] = []
-        if len(self.pairs) > 2 * self.limit:
+        if len(self.pairs) > self.limit:
             self.pairs.clear()
 
     def last_merge(self, token: int) -> tuple[int, ...]:
@@ -84,10 +85,15 @@ class Transducer:
         return known
 
     def follows(self, left: int, token: int) -> bool:
-        """Whether BPE leaves ``token`` whole behind ``left``.
+        """Whether BPE leaves ``token`` whole behind ``left``."""
+        if (known := self.pairs.get((left, token))) is None:
+            known = self.pairs[left, token] = self._follows(left, token)
+        return known
+
+    def _follows(self, left: int, token: int) -> bool:
+        """Undo the merges on both sides of the border, latest first.
 
-        The merges on both sides of their border are undone, latest first. One
-        across the border must never have been due before the one undone.
+        One across the border must never have been due before the one undone.
         """
         if len(self.last_merge(token)) > 2:
             return False
@@ -106,17 +112,14 @@ class Transducer:
 
     def step(self, state: int, byte: int) -> int:
         """Add the way on from a state: the next one and the tokens now sure."""
-        pending, ends, open_places = self.states[state >> 8]
+        pending, ends, places = self.states[state >> 8]
         pending += bytes((byte,))
         begun, last = [], None
-        for place in open_places:
+        for place in places:
             piece = pending[place:]
-            if last is None and (token := self.ranks.get(piece)) is not None:
-                pair = ends[place], token
-                if (fits := self.pairs.get(pair)) is None:
-                    fits = self.pairs[pair] = self.follows(*pair)
-                if fits:
-                    last = token
+            if last is None and (token := self.ranks.get(piece)) is not None \
+                    and self.follows(ends[place], token):
+                last = token
             if piece in self.openings:
                 begun.append(place)
         ends += (last,)
@@ -129,15 +132,14 @@ class Transducer:
                 else:
                     place -= self.sizes[ends[place]]
         begun.append(len(pending))
-        key = ends[sure], pending[sure:]
-        to = self.numbers.get(key)
-        if to is None:
-            to = self.numbers[key] = len(self.states) << 8
-            self.states.append(State(key[1], ends[sure:],
-                                     tuple([i - sure for i in begun])))
+        behind = ends[sure:] if begun[0] == sure else (START, *ends[sure + 1:])
+        new = State(pending[sure:], behind, tuple([i - sure for i in begun]))
+        to = self.numbers.setdefault(new, len(self.states) << 8)
+        if to >> 8 == len(self.states):
+            self.states.append(new)
         if sure:
             self.leaving.append((to, self.path(ends, sure)))
-            to = ~(len(self.leaving) - 1)
+            to = -len(self.leaving)
         self.steps[state + byte] = to
         return to
 
@@ -155,8 +157,9 @@ class Transducer:
             self.forget()
         state, out, steps = 0, [], self.steps
         for byte in word:
-            to = steps.get(state + byte)
-            if to is None:
+            try:
+                to = steps[state + byte]
+            except KeyError:
                 to = self.step(state, byte)
             if to < 0:
                 to, sure = self.leaving[~to]
@@ -179,28 +182,33 @@ class TextEncoder(dict):
     ``limit`` chunks are remembered.
     """
 
-    def __init__(self, ranks: dict[bytes, int], limit: int = 500_000):
+    def __init__(self, ranks: dict[bytes, int], limit: int = 300_000):
         super().__init__()
         self.word, self.limit = Transducer(ranks).encode, limit
         self.split = regex.compile(SPLIT_PATTERN).findall
 
-    def pack(self, text: str) -> bytes:
+    def pack(self, parts: list[str]) -> bytes:
         ids = array("I")
-        for part in self.split(text):
+        for part in parts:
             ids.extend(self.word(part.encode()))
         return ids.tobytes()
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        packed = self[chunk] = self.pack(" " + chunk)
+        head, *rest = self.split(" " + chunk)
+        if rest:  # a word and what stands behind it, such as a comma
+            packed = self[head[1:]] + self.pack(rest)
+        else:
+            packed = self.pack([head])
+        self[chunk] = packed
         return packed
 
     def encode(self, text: str) -> bytes:
         if SPACE_RUN.search(text):
-            return self.pack(text)
+            return self.pack(self.split(text))
         first, *chunks = text.split(" ")
-        return self.pack(first) + b"".join(map(self.__getitem__, chunks))
+        return self.pack(self.split(first)) + b"".join(map(self.__getitem__, chunks))
 
 
 class StreamDecoder:
