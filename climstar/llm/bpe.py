@@ -254,13 +254,15 @@ def decode(ids: Column, ranks: Broadcast, piece: int = 4096) -> Column:
     def decode_ids(packed: pa.Array) -> pa.Array:
         tokens, texts = _tokens(ranks), []
         for value in packed:
-            ids, stream = array("I", value.as_py() or b""), StreamDecoder(tokens)
+            ids, stream = array("I", value.as_py()), StreamDecoder(tokens)
             texts.append("".join(
                 [stream.feed(ids[i:i + piece]) for i in range(0, len(ids), piece)]
                 + [stream.feed((), last=True)]))
         return pa.array(texts, pa.string())
 
-    return decode_ids(ids)
+    # Were ``ids`` itself the argument, Spark would run its function inside this
+    # one, and so encode the texts twice where the ids are wanted as well.
+    return decode_ids(F.coalesce(ids, F.lit(b"")))
 
 
 def encode_documents(docs: DataFrame, text_col: str = "text",
