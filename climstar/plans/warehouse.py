@@ -25,8 +25,6 @@ nothing.
 
 from __future__ import annotations
 
-import hashlib
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,20 +51,9 @@ FACT = "fait_releves_climatiques"
 STAR_TABLES = [DIM_TEMPS, DIM_STATION, DIM_ALERTE, FACT]
 
 
-def _code_fingerprint() -> str:
-    """Changes whenever the package's code changes, so that a warehouse
-    written by other code is never mistaken for this code's output."""
-    h = hashlib.sha1()
-    base = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    for folder, _, files in sorted(os.walk(base)):
-        for name in sorted(files):
-            if name.endswith(".py"):
-                with open(os.path.join(folder, name), "rb") as fh:
-                    h.update(fh.read())
-    return h.hexdigest()[:10]
-
-
-LAYOUT = _code_fingerprint()
+# Part of the path of every warehouse. Raise it when the stored tables change
+# in a way that this code cannot read; other changes keep the warehouse.
+LAYOUT = "v1"
 
 
 def warehouse_root(spark: SparkSession, source_dir: str, match: str) -> str:
