@@ -39,6 +39,7 @@ NOTICES = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0"
      " International License"),
+    ("All-Rights-Reserved", "All rights reserved"),
 ]
 WORD = re.compile(r"[^\W_]+")
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -61,10 +62,9 @@ class WordHashes(dict):
         return value
 
 
-def shingle_hashes(words: list[str], hashes: WordHashes, size: int) -> np.ndarray:
-    """A hash for each run of ``size`` words."""
-    codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    n = max(0, len(words) - size + 1)
+def shingle_hashes(codes: np.ndarray, size: int) -> np.ndarray:
+    """A hash for each run of ``size`` words, given the words' hashes."""
+    n = max(0, len(codes) - size + 1)
     out = np.zeros(n, np.uint64)
     for i in range(size):
         out = (out ^ codes[i:i + n]) * MIX
@@ -90,6 +90,7 @@ class Template:
     name: str
     shingles: np.ndarray
     window: int
+    size: int  # words in a shingle
 
 
 class Scanner:
@@ -101,10 +102,11 @@ class Scanner:
         self.hashes = WordHashes()
         self.templates = []
         for name, text in notices:
-            found = np.unique(shingle_hashes(self.words(text)[0], self.hashes, shingle))
-            if len(found):
+            codes = self.codes(self.words(text)[0])
+            if size := min(shingle, len(codes)):
+                found = np.unique(shingle_hashes(codes, size))
                 self.templates.append(
-                    Template(name, found, 1 << (len(found) - 1).bit_length()))
+                    Template(name, found, 1 << (len(found) - 1).bit_length(), size))
         # A window is less than twice as long as its template and may miss an
         # eighth of it: this is the least similarity of a true pair.
         least = containment * 7 / 8 / 2
@@ -113,7 +115,12 @@ class Scanner:
                                  np.uint64) | np.uint64(1)
         self.bands: dict[int, list[dict[int, list[int]]]] = {}
         self.quick: dict[int, np.ndarray] = {}
+        #: Templates too short for a full shingle, by their number of words.
+        self.short: dict[int, list[int]] = {}
         for i, template in enumerate(self.templates):
+            if template.size < shingle:
+                self.short.setdefault(template.size, []).append(i)
+                continue
             bands = self.bands.setdefault(template.window, [{} for _ in self.keys])
             quick = self.quick.setdefault(
                 template.window, np.zeros((len(self.keys), 1 << 16), bool))
@@ -122,6 +129,9 @@ class Scanner:
                 bands[band].setdefault(low, []).append(i)
                 quick[band, low & 0xFFFF] = True
 
+    def codes(self, words: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.hashes.__getitem__, words), np.uint64, len(words))
+
     @staticmethod
     def words(text: str) -> tuple[list[str], list[tuple[int, int]]]:
         spans = [m.span() for m in WORD.finditer(text)]
@@ -144,12 +154,15 @@ class Scanner:
 
     def scan(self, text: str) -> list[tuple[str, int, int, float]]:
         """(licence, start, end, containment) of each notice, in text order."""
-        lowered = WORD.findall(text.lower())
-        shingles = shingle_hashes(lowered, self.hashes, self.shingle)
-        if not len(shingles):
-            return []
+        codes = self.codes(WORD.findall(text.lower()))
+        shingles = shingle_hashes(codes, self.shingle)
         found: dict[tuple[int, int, int], float] = {}
-        for i, first, last in set(self.candidates(shingles)):
+        for size, short in self.short.items():
+            runs = shingle_hashes(codes, size)
+            for i in short:
+                for at in np.flatnonzero(runs == self.templates[i].shingles[0]):
+                    found[i, int(at), int(at)] = 1.0
+        for i, first, last in set(self.candidates(shingles)) if len(shingles) else ():
             template = self.templates[i]
             begin = max(0, first - template.window)
             near = shingles[begin:last + template.window]
@@ -162,7 +175,7 @@ class Scanner:
         if not found:
             return []
         _, spans = self.words(text)
-        rows = {(self.templates[i].name, spans[a][0], spans[b + self.shingle - 1][1],
+        rows = {(self.templates[i].name, spans[a][0], spans[b + self.templates[i].size - 1][1],
                  share) for (i, a, b), share in found.items()}
         return sorted(rows, key=lambda r: (r[1], r[2], r[0]))
 
@@ -174,7 +187,8 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     A notice counts where at least ``containment`` of a template's shingles of
     ``shingle`` words stand together; windows with that much are retrieved
-    with ``probability`` at least. Case and punctuation don't matter. One row
+    with ``probability`` at least. A template with fewer words than a shingle
+    has to stand there in full. Case and punctuation don't matter. One row
     per notice; start and end are characters of the text. A null or empty text
     has none, and repeated rows each give theirs.
     """

@@ -32,6 +32,14 @@ def test_most_of_a_notice_is_enough():
     assert (1 - 0.35) ** band_count(0.35, 0.999) <= 0.001
 
 
+def test_notices_shorter_than_a_shingle_are_found():
+    scanner = Scanner([*NOTICES, ("X", "Free")], 5, 0.8, 0.999)
+    assert scanner.scan("All rights reserved.") == [("All-Rights-Reserved", 0, 19, 1.0)]
+    text = "x " * 50 + "ALL RIGHTS\nreserved. All rights are free"
+    assert scanner.scan(text) == [("All-Rights-Reserved", 100, 119, 1.0),
+                                  ("X", len(text) - 4, len(text), 1.0)]
+
+
 def test_odd_texts(spark):
     docs = spark.createDataFrame(
         [(1, None), (2, ""), (None, "Released under the MIT License"),
