@@ -30,6 +30,10 @@ ATTRIBUTE = re.compile(r"""\b(class|id|role|data-main)\s*=\s*("[^"]*"|'[^']*'|[^
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+#: Elements that come in rows of the same kind.
+ITEMS = frozenset("li tr dt dd".split())
+
+
 @dataclass
 class Node:
     parent: int
@@ -38,6 +42,9 @@ class Node:
     main: str | None = None
     parts: list[str] | None = None
     linked: int = 0
+    items: int = 0
+    #: Whether it lies in an item that follows another one of the same list.
+    later_item: bool = False
 
     @property
     def text(self) -> str:
@@ -58,7 +65,8 @@ def read_blocks(page: str) -> list[Node]:
         if leaf is None:
             if not text.strip():
                 return
-            leaf = Node(stack[-1], "text", parts=[])
+            leaf = Node(stack[-1], "text", parts=[],
+                        later_item=nodes[stack[-1]].later_item)
             nodes.append(leaf)
         leaf.parts.append(text)
         if in_link:
@@ -95,7 +103,11 @@ def read_blocks(page: str) -> list[Node]:
             close(ENDS[name], BOUNDS)
         if name in VOID:
             continue
-        node = Node(stack[-1], name)
+        above = nodes[stack[-1]]
+        node = Node(stack[-1], name, later_item=above.later_item)
+        if name in ITEMS:
+            node.later_item |= above.items > 0
+            above.items += 1
         for key, value in ATTRIBUTE.findall(m["attrs"]):
             value = value.strip("\"'")
             if key.lower() == "data-main":

@@ -55,4 +55,49 @@ LABELLED_PAGES = [
     {10}</div><p>{1}</p><div class="sponsored banner" data-main=0><p>{17}</p></div><p>{47}</p>
     <div class="sidebar" data-main=0><p>{21}</p></div><ul class="comments" data-main=0><li>{26}</li>
     </ul></div><div class="respond"><form>{3}</form></div></body>""",
+    """<body data-main=0><nav><ul><li><a>{1}</a></li><li><a>{2}</a></li></ul></nav><article data-main=1>
+    <header><h1>{6}</h1><p>{5}</p></header><section><h2>{2}</h2><p>{55}</p><ul><li>{6}</li><li>{3}</li>
+    <li>{11}</li></ul></section><section><h2>{3}</h2><p>{9}</p><ol><li>{14}</li><li>{8}</li></ol></section>
+    <section><p>{4}</p></section></article><footer><p>{9}</p></footer></body>""",
+    """<body data-main=0><header><a>{1}</a></header><article data-main=1><h1>{7}</h1><div><p>{48}</p></div>
+    <div><p>{6}</p></div><div>{5}</div><ul><li><a>{3}</a></li><li><a>{2}</a></li><li>{4} <a>{2}</a></li></ul>
+    <div><div><p>{21}</p></div></div><ul class="share" data-main=0><li><a>{1}</a></li><li><a>{1}</a></li></ul>
+    </article><aside><ul><li><a>{4}</a></li><li><a>{5}</a></li></ul></aside><footer>{6}</footer></body>""",
+    """<body data-main=0><div class="menu"><ul><li><a>{1}</a></li><li><a>{1}</a></li></ul></div>
+    <main data-main=1><h1>{4}</h1><p>{37}</p><ol><li><p>{7}</p></li><li><p>{12}</p></li></ol><section>
+    <h2>{2}</h2><div><p>{29}</p><ul><li>{2}</li><li>{1}<ul><li>{3}</li><li>{2}</li></ul></li></ul></div>
+    </section><ol><li><a>{4}</a></li><li><a>{3}</a></li></ol><div class="related" data-main=0><ul><li>
+    <a>{5}</a></li><li><a>{6}</a></li></ul></div></main><footer><ul><li><a>{1}</a></li></ul></footer></body>""",
+    """<body data-main=0><header><nav><ul><li><a>{1}</a></li></ul></nav></header><div class="content"
+    data-main=1><h1>{5}</h1><div><h2>{3}</h2><p>{42}</p></div><ul><li>{17}</li></ul><section><p>{24}</p>
+    <table><tr><td>{1}</td><td>{2}</td></tr></table></section><ul><li>{3}</li><li>{5}</li><li>{2}</li></ul>
+    <div>{13}</div><section class="comments" data-main=0><ol><li>{19}</li><li>{8}</li></ol></section></div>
+    <div class="sidebar"><ul><li><a>{3}</a></li><li><a>{4}</a></li></ul></div><footer>{8}</footer></body>""",
+    """<body data-main=0><nav><a>{1}</a><a>{1}</a></nav><article data-main=1><h1>{6}</h1><p>{31}</p>
+    <ul><li><a>{3}</a></li><li><a>{5}</a></li><li><a>{2}</a></li><li><a>{4}</a></li></ul>
+    <div class="advert" data-main=0><p>{7}</p></div><section><h2><a>{2}</a></h2><p>{26}</p><ol><li><a>{6}</a>
+    </li><li><a>{3}</a></li><li><a>{2}</a></li></ol></section><section class="comments" data-main=0><p>{6}</p>
+    </section></article><div class="advert"><p>{5}</p></div><footer>{5}</footer></body>""",
+    """<body data-main=0><div class="ad"><p>{6}</p></div><main data-main=1><h1>{5}</h1><div><p>{44}</p><ul>
+    <li><a>{2}</a></li><li><a>{3}</a></li><li><a>{1}</a></li></ul></div><div class="ad" data-main=0><p>{4}</p>
+    </div><p><a>{4}</a></p><div class="advert" data-main=0>{9}</div><p>{18}</p></main>
+    <section class="comments"><p>{5}</p><p>{11}</p></section><footer><p>{7}</p></footer></body>""",
+    """<body data-main=0><nav><ul><li><a>{1}</a></li><li><a>{1}</a></li></ul></nav><div class="ad">{11}</div>
+    <article data-main=1><h1>{9}</h1><p>{11}</p><p>{9}</p><p>{22}</p><p>{10}</p><p>{14}</p><p>{19}</p>
+    <section id="history"><h2>{1}</h2><p>{12}</p><ul class="list"><li>{4}</li><li>{2}</li></ul></section>
+    <section id="uses"><h2>{2}</h2><p>{27}</p></section></article><footer>{10}</footer></body>""",
+    """<body data-main=0><div class="ad">{9}</div><article data-main=1><h1>{8}</h1><p>{13}</p><p>{1}</p><p>{9}</p>
+    <p>{25}</p><div class="row"><div class="column"><p>{15}</p></div><div class="column"><p>{10}</p></div></div>
+    <ol class="steps"><li>{8}</li><li>{5}</li></ol><div id="summary"><p>{12}</p></div></article>
+    <footer>{13}</footer></body>""",
+    """<body data-main=0><nav><ul><li><a>{1}</a></li><li><a>{1}</a></li></ul></nav><div class="ad">{5}</div>
+    <article data-main=1><h1>{10}</h1><p>{10}</p><p>{8}</p><p>{12}</p><p>{1}</p><section class="chapter">
+    <h2>{3}</h2><p>{16}</p></section><table class="data"><tr><td>{1}</td><td>{1}</td></tr></table></article>
+    <footer>{8}</footer></body>""",
+    """<body data-main=0><nav><a>{1}</a></nav><div id="main" data-main=1><h1>{6}</h1><p>{34}</p>
+    <ul class="ingredients"><li>{3}</li><li>{2}</li><li>{4}</li></ul><div class="block"><p>{21}</p></div>
+    <ul class="facts"><li>{7}</li><li>{9}</li></ul><ul id="sources"><li><a>{4}</a></li><li><a>{3}</a></li></ul>
+    <div class="text"><p>{40}</p></div><ol class="numbered"><li>{2}</li><li>{5}</li></ol>
+    <ol class="comments" data-main=0><li>{12}</li><li>{6}</li></ol></div><ol class="comments"><li>{9}</li></ol>
+    <footer>{6}</footer></body>""",
 ]

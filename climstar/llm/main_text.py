@@ -26,16 +26,27 @@ from climstar.llm.storage import table
 #: Elements that tend to hold one kind of thing; others go with their parent.
 SECTIONS = frozenset("""article aside body div footer form header main nav ol page
 section table ul""".split())
+#: Those that say little about what they hold unless they have a class or id.
+GENERAL = frozenset("div header ol section table ul".split())
+KINDS = ("section", "bare", "plain", "text")
 
 
 def kind_of(node: Node) -> str:
     if node.parts is not None:
         return "text"
+    if node.tag in GENERAL and not node.words:
+        return "bare"
     return "section" if node.tag in SECTIONS else "plain"
 
 
 def signs(node: Node) -> list[str]:
-    """What can be seen of a block, apart from where it lies."""
+    """What can be seen of a block, apart from where it lies.
+
+    The items of a list are alike, so the first speaks for all; of the others
+    only classes and ids count.
+    """
+    if node.later_item:
+        return [f".{w}" for w in node.words]
     if node.parts is None:
         return [f"<{node.tag}>", *(f".{w}" for w in node.words)]
     text = node.text
@@ -112,7 +123,7 @@ def fit(pages: Iterable[str], smoothing: float = 0.2) -> TreeModel:
     follow = {kind: tuple(
         tuple((steps[kind, x, y] + smoothing)
               / (steps[kind, x, 0] + steps[kind, x, 1] + 2 * smoothing) for y in (0, 1))
-        for x in (0, 1)) for kind in ("section", "plain", "text")}
+        for x in (0, 1)) for kind in KINDS}
     return TreeModel(evidence, follow)
 
 

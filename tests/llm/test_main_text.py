@@ -31,6 +31,26 @@ def test_menus_adverts_forms_and_comments_are_left_out(model):
     assert main_text(page, model) == f"Rain & sun\n\n{story}\n\nShort.\n\n{story} <end>"
 
 
+@pytest.mark.parametrize("part", [
+    "<ul><li>own one</li><li>own two</li><li>own three</li></ul>",
+    "<ol>" + "<li><p>own step</p></li>" * 9 + "</ol>",
+    "<ul>" + "<li><a href='/s'>own source</a></li>" * 9 + "</ul>",
+    "<ul class='bullets'><li>own one</li><li>own two</li></ul>",
+    "<section><p>own line</p></section>",
+    f"<section id='past'><h2>own title</h2><p>own {STORY}</p><ul><li>own</li></ul></section>",
+    "<div>own line</div>", "<div><div><p>own line</p></div></div>"])
+@pytest.mark.parametrize("around", ["article", "main", "div class='content'"])
+def test_lists_and_sections_of_an_article_are_kept(model, part, around):
+    page = f"""<body><nav><ul><li><a href="/a">A</a><li><a href="/b">B</a></ul></nav>
+      <{around}><h1>Rain</h1><p>{STORY}</p>{part}<p>{STORY}</p>
+      <ul class="share"><li><a>Send</a></li><li><a>Print</a></li></ul>
+      <ol class="comments"><li>Nice story, thank you.</li><li>Yes.</li></ol></{around.split()[0]}>
+      <aside><ul><li><a href="/c">Other stories</a></li></ul></aside></body>"""
+    text = main_text(page, model)
+    assert text.count("own") == part.count("own") and text.count(STORY.strip()) >= 2
+    assert not any(word in text for word in ("A\n", "Send", "Nice", "Yes", "Other"))
+
+
 def test_labelled_pages_are_told_apart(model):
     right = total = 0
     for i, page in enumerate(LABELLED_PAGES):
