@@ -20,6 +20,7 @@ BOUNDS = frozenset("table ul ol dl select div section article aside main".split(
 
 TAG = re.compile(r"""
     <!--.*?(?:-->|\Z)
+  | <svg\b(?:[^>"']|"[^"]*"|'[^']*')*+(?<=/)>
   | <(?P<raw>script|style|noscript|template|title|textarea|svg|iframe)\b[^>]*>
         .*?(?:</(?P=raw)\s*>|\Z)
   | <[!?][^>]*>

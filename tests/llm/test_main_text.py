@@ -51,6 +51,15 @@ def test_lists_and_sections_of_an_article_are_kept(model, part, around):
     assert not any(word in text for word in ("A\n", "Send", "Nice", "Yes", "Other"))
 
 
+def test_an_svg_element_that_closes_itself_hides_no_text(model):
+    icon = "<svg class='i' viewBox='0 0 9 9'/>"
+    page = f"""<body><nav>{icon}<a href="/">Home</a></nav><article><h1>Rain</h1>
+      <p>{icon}{STORY}</p><p>Then <svg/>sun.<svg><title>no</title><path d="M0"/></svg></p>
+      <p>{STORY}</p></article></body>"""
+    story = STORY.strip()
+    assert main_text(page, model) == f"Rain\n\n{story}\n\nThen sun.\n\n{story}"
+
+
 def test_labelled_pages_are_told_apart(model):
     right = total = 0
     for i, page in enumerate(LABELLED_PAGES):
