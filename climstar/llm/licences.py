@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -22,23 +22,69 @@ from pyspark.sql import functions as F
 
 from climstar.llm.storage import table
 
+GNU = [("GPL", "General", "1.0"), ("GPL", "General", "2.0"), ("GPL", "General", "3.0"),
+       ("LGPL", "Library General", "2.0"), ("LGPL", "Lesser General", "2.1"),
+       ("LGPL", "Lesser General", "3.0"), ("AGPL", "Affero General", "3.0")]
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+
+def gnu_notices() -> list[tuple[str, str]]:
+    """Notices of the GNU licences; a name without a number leaves it open."""
+    notices = []
+    for name, title, number in GNU:
+        version = number.removesuffix(".0")
+        terms = (f"you can redistribute it and/or modify it under the terms of the GNU {title}"
+                 " Public License as published by the Free Software Foundation")
+        notices += [(f"{name}-{number}", notice) for notice in (
+            f"This work is licensed under the GNU {title} Public License, version {version}",
+            f"licensed under the GNU {title} Public License, version {version}",
+            f"licensed under the GNU {title} Public License v{number}",
+            f"{terms}, either version {version}", f"{terms}, version {version}")]
+    for name, title in dict.fromkeys((name, title) for name, title, _ in GNU):
+        notices += [(name, f"{verb} under the {terms}GNU {title} Public License")
+                    for verb, terms in (("licensed", ""), ("modify it", "terms of the "))]
+    return notices
+
+
 #: Licences and the notices that declare them.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "you may not use this file except in compliance with the License."
      " You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     ("MIT", "Released under the MIT License"),
+    ("MIT", "Licensed under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy"
      " of this software and associated documentation files"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "you can redistribute it and/or modify it under the terms of the GNU General"
-     " Public License as published by the Free Software Foundation, either version 3"),
+    *gnu_notices(),
     ("BSD", "Redistribution and use in source and binary forms, with or without"
      " modification, are permitted provided that the following conditions are met"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0"
-     " International License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose"
+     " with or without fee is hereby granted, provided that the above copyright notice and"
+     " this permission notice appear in all copies"),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any"
+     " purpose with or without fee is hereby granted"),
+    ("ISC", "Licensed under the ISC License"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License,"
+     " v. 2.0"),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version"
+     " 1.1"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("CC0-1.0", "Licensed under CC0 1.0"),
+    *[(f"CC-{code}-{number}", notice) for code, title in CREATIVE_COMMONS.items()
+      for number, area in (("4.0", "International"), ("3.0", "Unported"))
+      for notice in (f"Licensed under CC {code} {number}",
+                     f"licensed under a Creative Commons {title} {number} {area} License",
+                     f"This work is licensed under a Creative Commons {title} {number}"
+                     f" {area} License")],
     ("All-Rights-Reserved", "All rights reserved"),
 ]
 WORD = re.compile(r"[^\W_]+")
@@ -91,6 +137,9 @@ class Template:
     shingles: np.ndarray
     window: int
     size: int  # words in a shingle
+    #: What sets it apart from each template of another licence that is nearly
+    #: the same: one shingle at least of every array has to be there.
+    telling: list[np.ndarray] = field(default_factory=list)
 
 
 class Scanner:
@@ -107,6 +156,11 @@ class Scanner:
                 found = np.unique(shingle_hashes(codes, size))
                 self.templates.append(
                     Template(name, found, 1 << (len(found) - 1).bit_length(), size))
+        sets = [(t.name, set(t.shingles.tolist())) for t in self.templates]
+        for template, (name, own) in zip(self.templates, sets):
+            for other, shingles in sets:
+                if other != name and containment <= len(own & shingles) / len(own) < 1:
+                    template.telling.append(np.array(list(own - shingles), np.uint64))
         # A window is less than twice as long as its template and may miss an
         # eighth of it: this is the least similarity of a true pair.
         least = containment * 7 / 8 / 2
@@ -156,12 +210,12 @@ class Scanner:
         """(licence, start, end, containment) of each notice, in text order."""
         codes = self.codes(WORD.findall(text.lower()))
         shingles = shingle_hashes(codes, self.shingle)
-        found: dict[tuple[int, int, int], float] = {}
+        found: dict[tuple[int, int, int], tuple[float, np.ndarray]] = {}
         for size, short in self.short.items():
             runs = shingle_hashes(codes, size)
             for i in short:
                 for at in np.flatnonzero(runs == self.templates[i].shingles[0]):
-                    found[i, int(at), int(at)] = 1.0
+                    found[i, int(at), int(at)] = 1.0, at + np.arange(1)
         for i, first, last in set(self.candidates(shingles)) if len(shingles) else ():
             template = self.templates[i]
             begin = max(0, first - template.window)
@@ -170,15 +224,37 @@ class Scanner:
             for run in np.split(hits, np.flatnonzero(
                     np.diff(hits) > len(template.shingles)) + 1):
                 share = len(np.unique(near[run])) / len(template.shingles)
-                if share >= self.containment:
-                    found[i, begin + int(run[0]), begin + int(run[-1])] = share
+                if share >= self.containment and all(
+                        np.isin(telling, near[run]).any() for telling in template.telling):
+                    found[i, begin + int(run[0]), begin + int(run[-1])] = share, begin + run
         if not found:
             return []
         _, spans = self.words(text)
-        rows = {(self.templates[i].name, spans[a][0], spans[b + self.templates[i].size - 1][1],
-                 share) for (i, a, b), share in found.items()}
+        rows = {(self.templates[i].name, spans[a][0],
+                 spans[b + self.templates[i].size - 1][1], share)
+                for (i, a, b), share in self.best(found).items()}
         return sorted(rows, key=lambda r: (r[1], r[2], r[0]))
 
+    def best(self, found: dict[tuple[int, int, int], tuple[float, np.ndarray]]
+             ) -> dict[tuple[int, int, int], float]:
+        """Of the matches at the same place, the one that fits best.
+
+        That is the one with most words in place, then with the highest
+        containment: a notice that names a version fits better than the part
+        of it that names none. A match is at the same place as a better one
+        when most of its shingles are.
+        """
+        kept: dict[tuple[int, int, int], float] = {}
+        taken: set[int] = set()
+        for key, (share, places) in sorted(
+                found.items(), key=lambda f: (-len(f[1][1]) - self.templates[f[0][0]].size,
+                                              -f[1][0], f[0])):
+            places = set(places.tolist())
+            if 2 * len(places & taken) <= len(places):
+                kept[key] = share
+                taken |= places
+        return kept
+
 
 def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  notices: list[tuple[str, str]] | None = None, shingle: int = 5,
@@ -188,7 +264,9 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     A notice counts where at least ``containment`` of a template's shingles of
     ``shingle`` words stand together; windows with that much are retrieved
     with ``probability`` at least. A template with fewer words than a shingle
-    has to stand there in full. Case and punctuation don't matter. One row
+    has to stand there in full, and where licences have nearly the same notice,
+    so has a part that tells them apart. Of several at one place the best
+    counts. Case and punctuation don't matter. One row
     per notice; start and end are characters of the text. A null or empty text
     has none, and repeated rows each give theirs.
     """

@@ -2,8 +2,18 @@
 
 import random
 
+import pytest
+
 from climstar.llm.licences import NOTICES, Scanner, band_count, find_notices
 
+TERMS = ("This program is free software: you can redistribute it and/or modify it under the"
+         " terms of the GNU {} Public License as published by the Free Software Foundation")
+
+
+@pytest.fixture(scope="module")
+def scanner():
+    return Scanner(NOTICES, 5, 0.8, 0.999)
+
 
 def test_planted_notices_are_found_where_they_stand(spark):
     rng = random.Random(9)
@@ -40,6 +50,21 @@ def test_notices_shorter_than_a_shingle_are_found():
                                   ("X", len(text) - 4, len(text), 1.0)]
 
 
+@pytest.mark.parametrize("licence, text", [
+    *NOTICES,
+    ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
+    ("GPL-2.0", f"{TERMS.format('General')}; either version 2 of the License, or later"),
+    ("AGPL-3.0", f"{TERMS.format('Affero General')}, either version 3 of the License"),
+    ("LGPL-3.0", f"{TERMS.format('Lesser General')}, either version 3 of the License"),
+    ("LGPL-2.1", f"{TERMS.format('Lesser General')}; either version 2.1 of the License"),
+    ("GPL", "This work is licensed under the GNU General Public License, version 9"),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public"
+     " License, v. 2.0. If a copy of the MPL was not distributed with this file")])
+def test_each_licence_is_told_from_its_relatives(scanner, licence, text):
+    assert [row[0] for row in scanner.scan(f"{'x ' * 40}{text}. {'y ' * 40}")] == [licence]
+
+
 def test_odd_texts(spark):
     docs = spark.createDataFrame(
         [(1, None), (2, ""), (None, "Released under the MIT License"),
