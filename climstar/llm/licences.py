@@ -137,11 +137,37 @@ class Template:
     shingles: np.ndarray
     window: int
     size: int  # words in a shingle
+    order: dict[int, int]  # places of the shingles that it has only once
     #: What sets it apart from each template of another licence that is nearly
     #: the same: one shingle at least of every array has to be there.
     telling: list[np.ndarray] = field(default_factory=list)
 
 
+def notice_runs(shingles: np.ndarray, template: Template) -> Iterator[np.ndarray]:
+    """Places of the template's shingles, parted into single notices.
+
+    A notice ends at a gap longer than the template, or where the template
+    starts again: at the last step back in it before a shingle repeats.
+    """
+    hits = np.flatnonzero(np.isin(shingles, template.shingles))
+    start, back, before, seen = 0, 0, -1, {}
+    for k, at in enumerate(hits):
+        if k > start and at - hits[k - 1] > len(template.shingles):
+            yield hits[start:k]
+            start = k
+        place = template.order.get(int(shingles[at]))
+        if place is None:
+            continue
+        if place <= before:
+            back = k
+        if seen.get(place, -1) >= start:
+            yield hits[start:back]
+            start = back
+        seen[place], before = k, place
+    if len(hits):
+        yield hits[start:]
+
+
 class Scanner:
     """Finds templates in texts; see ``find_notices`` for the parameters."""
 
@@ -153,9 +179,11 @@ class Scanner:
         for name, text in notices:
             codes = self.codes(self.words(text)[0])
             if size := min(shingle, len(codes)):
-                found = np.unique(shingle_hashes(codes, size))
+                found, order, times = np.unique(shingle_hashes(codes, size),
+                                                return_index=True, return_counts=True)
                 self.templates.append(
-                    Template(name, found, 1 << (len(found) - 1).bit_length(), size))
+                    Template(name, found, 1 << (len(found) - 1).bit_length(), size,
+                             dict(zip(found[times == 1].tolist(), order[times == 1].tolist()))))
         sets = [(t.name, set(t.shingles.tolist())) for t in self.templates]
         for template, (name, own) in zip(self.templates, sets):
             for other, shingles in sets:
@@ -206,6 +234,19 @@ class Scanner:
                 for template in bands[band].get(int(minima[band, i]), ()):
                     yield template, int(i) * step, int(i) * step + window
 
+    def regions(self, shingles: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(template, begin, end) of candidates with what is around them, merged."""
+        i, end = -1, 0
+        for template, first, last in sorted(set(self.candidates(shingles))):
+            around = self.templates[template].window
+            if template != i or first - around > end:
+                if i >= 0:
+                    yield i, begin, end
+                i, begin = template, max(0, first - around)
+            end = last + around
+        if i >= 0:
+            yield i, begin, end
+
     def scan(self, text: str) -> list[tuple[str, int, int, float]]:
         """(licence, start, end, containment) of each notice, in text order."""
         codes = self.codes(WORD.findall(text.lower()))
@@ -216,13 +257,10 @@ class Scanner:
             for i in short:
                 for at in np.flatnonzero(runs == self.templates[i].shingles[0]):
                     found[i, int(at), int(at)] = 1.0, at + np.arange(1)
-        for i, first, last in set(self.candidates(shingles)) if len(shingles) else ():
+        for i, begin, end in self.regions(shingles) if len(shingles) else ():
             template = self.templates[i]
-            begin = max(0, first - template.window)
-            near = shingles[begin:last + template.window]
-            hits = np.flatnonzero(np.isin(near, template.shingles))
-            for run in np.split(hits, np.flatnonzero(
-                    np.diff(hits) > len(template.shingles)) + 1):
+            near = shingles[begin:end]
+            for run in notice_runs(near, template):
                 share = len(np.unique(near[run])) / len(template.shingles)
                 if share >= self.containment and all(
                         np.isin(telling, near[run]).any() for telling in template.telling):

@@ -65,6 +65,26 @@ def test_each_licence_is_told_from_its_relatives(scanner, licence, text):
     assert [row[0] for row in scanner.scan(f"{'x ' * 40}{text}. {'y ' * 40}")] == [licence]
 
 
+@pytest.mark.parametrize("licence, notice", NOTICES)
+def test_notices_back_to_back_are_listed_one_by_one(scanner, licence, notice):
+    text = f"x y {notice}. {notice}.\n{notice}"
+    starts = [4 + k * (len(notice) + 2) for k in range(3)]
+    assert scanner.scan(text) == [(licence, at, at + len(notice), 1.0) for at in starts]
+
+
+def test_a_notice_without_its_first_words_ends_where_the_next_starts(scanner):
+    notice = dict(NOTICES)["BSD"]
+    cut = notice.split(" ", 2)[2]
+    assert [row[1:3] for row in scanner.scan(f"{cut} {notice}")] == [
+        (0, len(cut)), (len(cut) + 1, len(cut) + 1 + len(notice))]
+
+
+def test_a_notice_that_repeats_words_is_one_notice():
+    notice = "a b c d e f g h a b c d e i j k"
+    assert Scanner([("X", notice)], 5, 0.8, 0.999).scan(f"y {notice} z") == [
+        ("X", 2, 2 + len(notice), 1.0)]
+
+
 def test_odd_texts(spark):
     docs = spark.createDataFrame(
         [(1, None), (2, ""), (None, "Released under the MIT License"),
