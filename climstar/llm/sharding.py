@@ -75,23 +75,27 @@ def assign_shards(keys: DataFrame, key: Column, shards: int = 8, nodes: int = 25
     placed one by one; result columns replace input columns of the same name.
     """
     spark = keys.sparkSession
-    point = F.xxhash64(key)
+    keys = keys.drop("shard", "slot")
+    others = keys.columns
+    # Longer than any input column's name, so that none can be the same.
+    mark = "_" * (1 + max(map(len, others)))
+    point, arc, at, first, last, base = (
+        mark + name for name in ("point", "arc", "at", "first", "last", "base"))
     placed = stored(
-        keys.drop("shard", "slot").withColumn("_point", point).withColumn(
-            "_arc", F.shiftrightunsigned("_point", 64 - ARC_BITS).cast("int")),
+        keys.withColumn(point, F.xxhash64(key)).withColumn(
+            arc, F.shiftrightunsigned(point, 64 - ARC_BITS).cast("int")),
         "ring-keys")
     # One row per arc of the ring, whatever the number of keys.
-    counts = {r[0]: r[1] for r in placed.groupBy("_arc").count().collect()}
+    counts = {r[0]: r[1] for r in placed.groupBy(arc).count().collect()}
     spans = fill_arcs(counts, ring_owners(shards, nodes),
                       shares(sum(counts.values()), shards, slack))
     plan = spark.createDataFrame(
-        spans, "_arc int, _first long, _last long, shard int, _slot long")
-    others = [c for c in placed.columns if c[0] != "_"]
-    order = Window.partitionBy("_arc").orderBy("_point", *others)
-    return (placed.withColumn("_at", F.row_number().over(order) - 1)
-            .join(plan, "_arc").where("_at BETWEEN _first AND _last")
-            .select(*others, "shard", (F.col("_slot") + F.col("_at")
-                                       - F.col("_first")).alias("slot")))
+        spans, f"{arc} int, {first} long, {last} long, shard int, {base} long")
+    order = Window.partitionBy(arc).orderBy(point, *others)
+    return (placed.withColumn(at, F.row_number().over(order) - 1)
+            .join(plan, arc).where(F.col(at).between(F.col(first), F.col(last)))
+            .select(*others, "shard", (F.col(base) + F.col(at)
+                                       - F.col(first)).alias("slot")))
 
 
 def shard_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:

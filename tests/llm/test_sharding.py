@@ -39,6 +39,13 @@ def test_repeated_and_null_keys_are_all_placed(spark):
     assert places(docs.limit(0)) == []
 
 
+def test_columns_that_start_with_an_underscore_stay(spark):
+    docs = spark.range(20).selectExpr("id AS doc_id", "id AS _point", "id AS _first", "1 AS slot")
+    rows = assign_shards(docs, F.col("doc_id"))
+    assert rows.columns == ["doc_id", "_point", "_first", "shard", "slot"]
+    assert rows.where("_point = doc_id AND _first = doc_id").count() == 20
+
+
 def test_keys_of_a_full_shard_go_on_clockwise():
     owners, room = [0, 1, 2], [2, 5, 9]
     spans = fill_arcs({0: 6, 1: 3, 2: 1}, owners, room)
