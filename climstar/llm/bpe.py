@@ -13,19 +13,22 @@ from __future__ import annotations
 
 import codecs
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climstar.llm.storage import table
 from climstar.llm.vocabulary import SPLIT_PATTERN, read_ranks
 
 START = -1
+#: Texts that a task gives back at a time.
+SLICE_ROWS = 256
 
 
 class State(NamedTuple):
@@ -41,6 +44,10 @@ class State(NamedTuple):
     begun: tuple[int, ...]
 
 
+#: Memory that a state with its steps takes, and a remembered chunk, on average.
+STATE_BYTES, CHUNK_BYTES = 700, 250
+
+
 class Transducer:
     """Encodes words of one vocabulary; keeps up to ``limit`` states.
 
@@ -49,22 +56,34 @@ class Transducer:
     ``leaving[i]`` holds the next state and the tokens.
     """
 
-    def __init__(self, ranks: dict[bytes, int], limit: int = 300_000):
+    def __init__(self, ranks: dict[bytes, int], limit: int = 100_000):
         self.ranks, self.limit = ranks, limit
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.sizes = {rank: len(token) for token, rank in ranks.items()}
         self.openings = {token[:i] for token in ranks for i in range(1, len(token))}
         self.halves: dict[int, tuple[int, ...]] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
-        self.forget()
-
-    def forget(self) -> None:
-        self.states = [State(b"", (START,), (0,))]
+        self.states: list[State] = []
         self.numbers: dict[State, int] = {}
         self.steps: dict[int, int] = {}
         self.leaving: list[tuple[int, tuple[int, ...]]] = []
+        self.number(State(b"", (START,), (0,)))
+
+    def number(self, state: State) -> int:
+        known = self.numbers.setdefault(state, len(self.states) << 8)
+        if known >> 8 == len(self.states):
+            self.states.append(state)
+        return known
+
+    def forget(self, here: State) -> int:
+        """Drop all states but the first and the present one, also within a word."""
+        first = self.states[0]
+        for known in (self.states, self.numbers, self.steps, self.leaving):
+            known.clear()
         if len(self.pairs) > self.limit:
             self.pairs.clear()
+        self.number(first)
+        return self.number(here)
 
     def last_merge(self, token: int) -> tuple[int, ...]:
         """The two tokens last merged into ``token``; none for a single byte.
@@ -112,6 +131,8 @@ class Transducer:
 
     def step(self, state: int, byte: int) -> int:
         """Add the way on from a state: the next one and the tokens now sure."""
+        if len(self.states) > self.limit:
+            state = self.forget(self.states[state >> 8])
         pending, ends, places = self.states[state >> 8]
         pending += bytes((byte,))
         begun, last = [], None
@@ -133,10 +154,7 @@ class Transducer:
                     place -= self.sizes[ends[place]]
         begun.append(len(pending))
         behind = ends[sure:] if begun[0] == sure else (START, *ends[sure + 1:])
-        new = State(pending[sure:], behind, tuple([i - sure for i in begun]))
-        to = self.numbers.setdefault(new, len(self.states) << 8)
-        if to >> 8 == len(self.states):
-            self.states.append(new)
+        to = self.number(State(pending[sure:], behind, tuple([i - sure for i in begun])))
         if sure:
             self.leaving.append((to, self.path(ends, sure)))
             to = -len(self.leaving)
@@ -153,8 +171,6 @@ class Transducer:
     def encode(self, word: bytes) -> list[int]:
         if (whole := self.ranks.get(word)) is not None:
             return [whole]
-        if len(self.states) > self.limit:
-            self.forget()
         state, out, steps = 0, [], self.steps
         for byte in word:
             try:
@@ -172,19 +188,23 @@ class Transducer:
 
 #: A space beside other white space, where text can't be cut before a space.
 SPACE_RUN = regex.compile(r" \s|\s | $")
+LONGEST_CHUNK = 40
 
 
 class TextEncoder(dict):
     """Texts to ids, packed as little-endian unsigned 32-bit integers.
 
     No part of the split pattern reaches across a single space into the next
-    word, so a text is encoded in chunks, each with its leading space; up to
-    ``limit`` chunks are remembered.
+    word, so a text is encoded in chunks, each with its leading space. Short
+    chunks are remembered; when half of the room is taken, those not met again
+    since the last time are forgotten. ``memory`` bounds all tables together.
     """
 
-    def __init__(self, ranks: dict[bytes, int], limit: int = 300_000):
+    def __init__(self, ranks: dict[bytes, int], memory: int = 200 << 20):
         super().__init__()
-        self.word, self.limit = Transducer(ranks).encode, limit
+        self.older: dict[str, bytes] = {}
+        self.limit = memory // 4 // CHUNK_BYTES
+        self.word = Transducer(ranks, memory // 2 // STATE_BYTES).encode
         self.split = regex.compile(SPLIT_PATTERN).findall
 
     def pack(self, parts: list[str]) -> bytes:
@@ -194,13 +214,19 @@ class TextEncoder(dict):
         return ids.tobytes()
 
     def __missing__(self, chunk: str) -> bytes:
+        if (packed := self.older.get(chunk)) is None:
+            # Latin letters alone are one part, which saves matching the pattern.
+            if chunk.isalpha() and max(chunk) < "\u0250":
+                packed = array("I", self.word(b" " + chunk.encode())).tobytes()
+            else:
+                head, *rest = self.split(" " + chunk)
+                # Behind a word may stand something else, such as a comma.
+                packed = self[head[1:]] + self.pack(rest) if rest else self.pack([head])
+            if len(chunk) > LONGEST_CHUNK:
+                return packed
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
-        head, *rest = self.split(" " + chunk)
-        if rest:  # a word and what stands behind it, such as a comma
-            packed = self[head[1:]] + self.pack(rest)
-        else:
-            packed = self.pack([head])
         self[chunk] = packed
         return packed
 
@@ -226,55 +252,43 @@ class StreamDecoder:
         return self.utf8.decode(b"".join(map(self.tokens.__getitem__, ids)), last)
 
 
-@lru_cache(maxsize=2)
-def _encoder(ranks: Broadcast) -> TextEncoder:
-    return TextEncoder(ranks.value)
+@lru_cache(maxsize=1)
+def _coder(ranks: Broadcast) -> tuple[TextEncoder, dict[int, bytes]]:
+    return TextEncoder(ranks.value), {rank: token for token, rank in ranks.value.items()}
 
 
-@lru_cache(maxsize=2)
-def _tokens(ranks: Broadcast) -> dict[int, bytes]:
-    return {rank: token for token, rank in ranks.value.items()}
-
-
-def encode(text: Column, ranks: Broadcast) -> Column:
-    """The ids of a text column as packed binary; a null text gives none."""
-
-    @F.arrow_udf("binary")
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(ranks)
-        return pa.array([encoder.encode(t.as_py()) for t in texts], pa.binary())
-
-    return encode_texts(F.coalesce(text, F.lit("")))
-
-
-def decode(ids: Column, ranks: Broadcast, piece: int = 4096) -> Column:
+def decode(packed: bytes, tokens: dict[int, bytes], piece: int = 4096) -> str:
     """The text of packed ids, decoded ``piece`` ids at a time."""
-
-    @F.arrow_udf("string")
-    def decode_ids(packed: pa.Array) -> pa.Array:
-        tokens, texts = _tokens(ranks), []
-        for value in packed:
-            ids, stream = array("I", value.as_py()), StreamDecoder(tokens)
-            texts.append("".join(
-                [stream.feed(ids[i:i + piece]) for i in range(0, len(ids), piece)]
-                + [stream.feed((), last=True)]))
-        return pa.array(texts, pa.string())
-
-    # Were ``ids`` itself the argument, Spark would run its function inside this
-    # one, and so encode the texts twice where the ids are wanted as well.
-    return decode_ids(F.coalesce(ids, F.lit(b"")))
+    ids, stream = array("I", packed), StreamDecoder(tokens)
+    return "".join([stream.feed(ids[i:i + piece]) for i in range(0, len(ids), piece)]
+                   + [stream.feed((), last=True)])
 
 
 def encode_documents(docs: DataFrame, text_col: str = "text",
                      ranks_path: str | None = None) -> DataFrame:
     """``docs`` with ``token_ids`` (packed) and ``decoded`` (their text).
 
-    Both replace input columns of the same name. A null text counts as empty.
+    Both replace input columns of the same name. A null text counts as empty,
+    repeated rows are encoded each, and an empty table gives no rows.
     """
     # The vocabulary is a file of bounded size, read where the job starts.
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
-    coded = docs.withColumn("token_ids", encode(docs[text_col], ranks))
-    return coded.withColumn("decoded", decode(F.col("token_ids"), ranks))
+    names = [c for c in docs.columns if c not in ("token_ids", "decoded")]
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, tokens = _coder(ranks)
+        for batch in batches:
+            # Small slices go back at once, so long texts don't pile up.
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(start, SLICE_ROWS)
+                ids = [encoder.encode(t.as_py() or "") for t in part["_text"]]
+                yield (part.drop_columns("_text")
+                       .append_column("token_ids", pa.array(ids, pa.binary()))
+                       .append_column("decoded", pa.array(
+                           [decode(i, tokens) for i in ids], pa.string())))
+
+    schema = docs.select(*names).schema.add("token_ids", "binary").add("decoded", "string")
+    return docs.select(*names, docs[text_col].alias("_text")).mapInArrow(code, schema)
 
 
 def encode_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Encoding against the tokenizer library, and decoding as a round trip."""
 
 import random
+import tracemalloc
 from array import array
 
 import pytest
@@ -26,12 +27,28 @@ def made_texts(n):
 def test_ids_equal_the_library(ranks):
     library = tiktoken.Encoding("library", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                                 special_tokens={})
-    encoder = TextEncoder(ranks, limit=50)
-    encoder.word.__self__.limit = 500  # forgets its states again and again
+    encoder = TextEncoder(ranks, memory=500_000)  # forgets again and again
     for text in [*made_texts(1500), "x" * 30_000, " ", " a", "a ", "a b\n\n c"]:
         assert array("I", encoder.encode(text)).tolist() == library.encode_ordinary(text)
 
 
+def test_texts_without_spaces_keep_to_the_memory(ranks):
+    library = tiktoken.Encoding("library", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                                special_tokens={})
+    rng = random.Random(6)
+    encoder = TextEncoder(ranks, memory=4 << 20)
+    states = encoder.word.__self__
+    tracemalloc.start()
+    held = tracemalloc.get_traced_memory()[0]
+    for _ in range(6):
+        text = "".join(chr(rng.randint(0x4E00, 0x9FFF)) for _ in range(20_000))
+        assert array("I", encoder.encode(text)).tolist() == library.encode_ordinary(text)
+        assert len(states.states) <= states.limit + 1 and not len(encoder)
+    del text
+    assert tracemalloc.get_traced_memory()[0] - held < 8 << 20
+    tracemalloc.stop()
+
+
 def test_decoding_carries_open_characters(ranks):
     tokens = {rank: token for token, rank in ranks.items()}
     text = "né 漢字 😀 end"
