@@ -44,21 +44,19 @@ def number_in_order(df: DataFrame, order: Sequence[Column], out: str,
                                               "_offset")
 
 
-def assign_keys(candidates: DataFrame, existing: DataFrame | None,
-                natural_key: Sequence[str], key: str,
-                order: Sequence[Column] | None = None) -> DataFrame:
-    """Members of ``candidates`` missing from ``existing``, with new keys.
+def assign_keys(members: DataFrame, existing: DataFrame | None,
+                natural_key: Sequence[str], key: str, last_key: int = 0) -> DataFrame:
+    """``members`` (one row per natural key) with their keys.
 
-    ``candidates`` holds one row per natural key.  Returns only the new
-    members, numbered from ``max(existing key) + 1`` in ``order`` (natural
-    key order by default).  Existing keys are never changed.
+    Those in ``existing`` keep the key they have there. New ones are numbered in
+    natural-key order after ``last_key`` and the greatest existing key, so a key
+    that was once given is not given to another member.
     """
-    order = list(order) if order else [F.col(c) for c in natural_key]
+    order = [F.col(c) for c in natural_key]
     if existing is None:
-        new, start = candidates, 1
-    else:
-        new = candidates.join(existing.select(*natural_key), list(natural_key),
-                              "left_anti")
-        top = existing.agg(F.max(key)).first()[0]
-        start = (top or 0) + 1
-    return number_in_order(new, order, key, start)
+        return number_in_order(members, order, key, last_key + 1)
+    known = existing.select(*natural_key, key)
+    top = max(last_key, existing.agg(F.max(key)).first()[0] or 0)
+    new = members.join(known, list(natural_key), "left_anti")
+    return (members.join(known, list(natural_key))
+            .unionByName(number_in_order(new, order, key, top + 1)))

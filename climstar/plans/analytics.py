@@ -15,8 +15,8 @@ from climstar.operators.series import previous, runs
 from climstar.plans.dashboards import mean
 from climstar.plans.enrich import station_attributes
 from climstar.plans.pipeline_sql import with_star
-from climstar.plans.warehouse import (CLEAN_STATIONS, DAILY, enriched,
-                                      ensure_warehouse)
+from climstar.plans import warehouse
+from climstar.plans.warehouse import DAILY, enriched, ensure_warehouse
 
 MIN_SPELL_DAYS = 7
 QUANTILES = [0.1, 0.5, 0.9]
@@ -129,7 +129,7 @@ def _enriched(spark, source_dir):
 
 def _daily_region(spark, source_dir):
     wh = ensure_warehouse(spark, source_dir)
-    stations = station_attributes(wh.read(CLEAN_STATIONS))
+    stations = station_attributes(warehouse.clean_stations(wh))
     return with_region(wh.read(DAILY), stations)
 
 

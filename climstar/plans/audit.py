@@ -13,12 +13,9 @@ from pyspark.sql import functions as F
 
 from climstar.functions import text as tx
 from climstar.functions.severity import precip_type_key, severity_key
-from climstar.plans import cleaning
+from climstar.plans import cleaning, staging, warehouse
 from climstar.plans.pipeline_sql import CLEAN_CTES
-from climstar.plans.warehouse import (CLEAN_NOTICES, CLEAN_READINGS,
-                                      CLEAN_STATIONS, NOTICE_REJECTS,
-                                      READING_REJECTS, STATION_REJECTS,
-                                      ensure_warehouse)
+from climstar.plans.warehouse import CLEAN_READINGS, ensure_warehouse
 from climstar.sources.tables import Sources
 
 # Readings older than this at load time count as late.
@@ -96,26 +93,20 @@ def late_readings_by_batch(raw: DataFrame, max_lag_days: int = MAX_LAG_DAYS
         F.max(lag_hours).cast("bigint").alias("max_lag_hours"))
 
 
-def load_batch_audit(sources: Sources, reading_rejects: DataFrame,
-                     notice_rejects: DataFrame, station_rejects: DataFrame
+def load_batch_audit(readings: DataFrame, notices: DataFrame, sheets: DataFrame
                      ) -> DataFrame:
-    """Rows received, rejected and accepted per batch and source."""
-    parts = []
-    for label, raw, rejects in (("readings", sources.readings, reading_rejects),
-                                ("notices", sources.notices, notice_rejects),
-                                ("stations", sources.sheets, station_rejects)):
-        received = raw.groupBy("batch_id").agg(
-            F.max("load_ts").alias("load_ts"), _count().alias("nb_raw"))
-        rejected = rejects.groupBy("batch_id").agg(
-            _count().alias("nb_rejected"))
-        parts.append(
-            received.join(rejected, "batch_id", "left")
-            .select("batch_id", F.lit(label).alias("source"), "load_ts",
-                    "nb_raw",
-                    F.coalesce("nb_rejected", F.lit(0)).cast("bigint")
-                    .alias("nb_rejected")))
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return out.withColumn("nb_accepted", F.col("nb_raw") - F.col("nb_rejected"))
+    """Rows received, rejected and accepted per batch and source, from the
+    judged raw rows."""
+    rejected = F.count_if(F.col(cleaning.OUTCOME) == cleaning.REJECTED)
+    parts = [judged.groupBy("batch_id")
+             .agg(F.max("load_ts").alias("load_ts"), _count().alias("nb_raw"),
+                  rejected.alias("nb_rejected"))
+             .select("batch_id", F.lit(label).alias("source"), "load_ts", "nb_raw",
+                     "nb_rejected", (F.col("nb_raw") - F.col("nb_rejected"))
+                     .alias("nb_accepted"))
+             for label, judged in (("readings", readings), ("notices", notices),
+                                   ("stations", sheets))]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def notice_conflicts(clean_notices: DataFrame) -> DataFrame:
@@ -179,7 +170,7 @@ def stations_without_readings(clean: DataFrame, clean_stations: DataFrame
 
 def sensor_reliability_job(spark: SparkSession, source_dir: str):
     wh = ensure_warehouse(spark, source_dir)
-    return sensor_reliability(wh.read(CLEAN_READINGS), wh.read(READING_REJECTS))
+    return sensor_reliability(wh.read(CLEAN_READINGS), warehouse.reading_rejects(wh))
 
 
 def reading_versions_job(spark: SparkSession, source_dir: str):
@@ -198,35 +189,32 @@ def late_readings_by_batch_job(spark: SparkSession, source_dir: str,
 
 
 def load_batch_audit_job(spark: SparkSession, source_dir: str):
-    """Audit of the warehouse's batches, also written as a table."""
+    """Audit of the warehouse's batches, kept as a table of it."""
     wh = ensure_warehouse(spark, source_dir)
-    audit = load_batch_audit(Sources.from_dir(spark, source_dir),
-                             wh.read(READING_REJECTS), wh.read(NOTICE_REJECTS),
-                             wh.read(STATION_REJECTS))
-    wh.overwrite(audit, AUDIT_TABLE)
-    return wh.read(AUDIT_TABLE)
+    raw = [staging.RAW_READINGS, staging.RAW_NOTICES, staging.RAW_STATIONS]
+    return wh.derived(AUDIT_TABLE, raw, lambda: load_batch_audit(*map(wh.read, raw)))
 
 
 def notice_conflicts_job(spark: SparkSession, source_dir: str):
     return notice_conflicts(
-        ensure_warehouse(spark, source_dir).read(CLEAN_NOTICES))
+        warehouse.clean_notices(ensure_warehouse(spark, source_dir)))
 
 
 def station_master_conflicts_job(spark: SparkSession, source_dir: str):
     return station_master_conflicts(
-        ensure_warehouse(spark, source_dir).read(CLEAN_STATIONS))
+        warehouse.clean_stations(ensure_warehouse(spark, source_dir)))
 
 
 def unknown_station_readings_job(spark: SparkSession, source_dir: str):
     wh = ensure_warehouse(spark, source_dir)
     return unknown_station_readings(wh.read(CLEAN_READINGS),
-                                    wh.read(CLEAN_STATIONS))
+                                    warehouse.clean_stations(wh))
 
 
 def stations_without_readings_job(spark: SparkSession, source_dir: str):
     wh = ensure_warehouse(spark, source_dir)
     return stations_without_readings(wh.read(CLEAN_READINGS),
-                                     wh.read(CLEAN_STATIONS))
+                                     warehouse.clean_stations(wh))
 
 
 # ------------------------------------------------------- SQL statements

@@ -1,20 +1,22 @@
 """Cleaning: type the raw text rows, reject what cannot be typed, dedup.
 
-Each cleaner returns the typed rows and the rejected rows with the first
-failing rule.  The two outputs partition the input.  Range checks do not
-reject: an out-of-range measurement becomes NULL and the row is kept.
+Each raw row is *judged* once: typed if it passes every rule, else rejected with
+the first rule it fails.  Judged rows keep their raw fields, so the staged
+payloads, the rejects and the clean rows can all be read from them.  Range checks
+do not reject: an out-of-range measurement becomes NULL and the row is kept.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from climstar.functions import text as tx
 from climstar.functions.severity import (DEFAULT_PRECIP_TYPE, DEFAULT_SEVERITY,
                                          PRECIP_TYPES, SEVERITIES)
 from climstar.operators.dedup import latest_per_key
-from climstar.operators.rejects import split_rejects
+from climstar.operators.rejects import Rule, split_rejects, tag_errors
 from climstar.sources import tables
 
 # Valid measurement ranges, bounds included (None: unbounded).
@@ -42,6 +44,29 @@ STATION_ORDER = ["load_ts", "batch_id", "source_file", "sheet_name", "row_no"]
 
 M62 = "decimal(6,2)"
 
+# How a row was judged; judged tables are partitioned by it.
+OUTCOME, ACCEPTED, REJECTED = "outcome", "accepted", "rejected"
+
+
+def judge(raw: DataFrame, rules: list[Rule], typed: list[F.Column]) -> DataFrame:
+    """Raw rows with their outcome, error and, if accepted, the struct ``typed``."""
+    fine = F.col("error_code").isNull()
+    return tag_errors(raw, rules).select(
+        "*", F.when(fine, F.struct(*typed)).alias("typed"),
+        F.when(fine, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias(OUTCOME))
+
+
+def accepted(judged: DataFrame, lineage: list[str]) -> DataFrame:
+    """The typed fields of accepted rows, with their lineage."""
+    return judged.where(F.col(OUTCOME) == ACCEPTED).select("typed.*", *lineage)
+
+
+def rejected(judged: DataFrame, raw: T.StructType) -> DataFrame:
+    """The raw fields of rejected rows, with error_code and error_message."""
+    return (judged.where(F.col(OUTCOME) == REJECTED)
+            .select(*raw.fieldNames(), *ERROR_COLUMNS))
+
+
 # ---------------------------------------------------------------- readings
 
 
@@ -75,30 +100,37 @@ def typed_readings(good: DataFrame) -> DataFrame:
         "load_ts", "batch_id", "source_file", "line_no")
 
 
-def _measure(c: str, bounds) -> F.Column:
+def _measure(raw: str, name: str, bounds) -> F.Column:
     lo, hi = bounds
-    return tx.round_half_up(tx.null_outside(F.col(c), lo, hi), 2, M62).alias(c)
+    value = tx.null_outside(tx.to_wide_decimal(F.col(raw)), lo, hi)
+    return tx.round_half_up(value, 2, M62).alias(name)
 
 
-def clean_readings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Clean readings and reading rejects.
+def judge_readings(raw: DataFrame) -> DataFrame:
+    return judge(raw, reading_rules(raw), [
+        tx.to_int(F.col("st_id")).alias("station_id"),
+        tx.to_timestamp_strict(F.col("reading_time")).alias("meteo_timestamp"),
+        _measure("temp_c", "temperature", TEMPERATURE_RANGE),
+        _measure("hum_pct", "humidity", HUMIDITY_RANGE),
+        _measure("wind_speed", "wind_speed", WIND_RANGE)])
+
+
+def latest_readings(judged: DataFrame) -> DataFrame:
+    """One clean row per (station_id, meteo_timestamp): the latest version by
+    load time, then batch, file and line.
 
-    One clean row per (station_id, meteo_timestamp): the latest version by
-    load time, then batch, file and line.  A later correction wins even when
-    its value is out of range (it then becomes NULL).  Rows keep their
-    lineage (load time, batch, file, line) so that versions from later
-    loads can be merged with :func:`latest_per_key` on the same order.
+    A later correction wins even when its value is out of range (it then is
+    NULL).  Rows keep their lineage (load time, batch, file, line) so that
+    versions from later loads can be merged on the same order.
     """
-    good, rejects = split_readings(raw)
-    latest = latest_per_key(typed_readings(good),
-                            ["station_id", "meteo_timestamp"], READING_ORDER)
-    clean = latest.select(
-        "station_id", "meteo_timestamp",
-        _measure("temperature", TEMPERATURE_RANGE),
-        _measure("humidity", HUMIDITY_RANGE),
-        _measure("wind_speed", WIND_RANGE),
-        *READING_ORDER)
-    return clean, rejects
+    return latest_per_key(accepted(judged, READING_ORDER),
+                          ["station_id", "meteo_timestamp"], READING_ORDER)
+
+
+def clean_readings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Clean readings and reading rejects."""
+    judged = judge_readings(raw)
+    return latest_readings(judged), rejected(judged, tables.READINGS_SCHEMA)
 
 
 # ----------------------------------------------------------- notifications
@@ -116,32 +148,32 @@ def notice_rules(df: DataFrame):
     ]
 
 
-def clean_notifications(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed notifications (no dedup) and notification rejects.
+NOTICE_LINEAGE = ["batch_id", "source_file", "file_pos", "load_ts"]
 
-    Negative rain becomes 0; type and severity are whitelisted ignoring case
-    with the input's spelling kept; the message is trimmed, pipes kept.
-    """
-    good, rejects = split_rejects(raw, notice_rules(raw))
+
+def judge_notices(raw: DataFrame) -> DataFrame:
     rain = tx.to_wide_decimal(F.col("precip_mm"))
     rain = F.when(rain < 0, F.lit(0)).otherwise(rain)
-    clean = good.select(
+    return judge(raw, notice_rules(raw), [
         tx.to_int(F.col("station_code")).alias("station_code"),
         tx.to_date_strict(F.col("notice_date")).alias("notif_date"),
-        F.round(rain, 2).cast("decimal(38,2)").alias("_precip"),
+        # Rain too large for decimal(6,2) cannot be stored; it is kept as NULL.
+        F.round(rain, 2).cast("decimal(38,2)").try_cast(M62).alias("precip_mm"),
         tx.whitelist(F.col("type_precip"), PRECIP_TYPES,
                      DEFAULT_PRECIP_TYPE).alias("type_precip"),
         tx.whitelist(F.col("severity_index"), SEVERITIES,
                      DEFAULT_SEVERITY).alias("severity_index"),
-        tx.ctrl_trim(F.col("alert_msg")).alias("alert_msg"),
-        "batch_id", "source_file", "file_pos", "load_ts")
-    # Rain too large for decimal(6,2) cannot be stored; it is kept as NULL.
-    clean = clean.select(
-        "station_code", "notif_date",
-        F.col("_precip").try_cast(M62).alias("precip_mm"),
-        "type_precip", "severity_index", "alert_msg",
-        "batch_id", "source_file", "file_pos", "load_ts")
-    return clean, rejects
+        tx.ctrl_trim(F.col("alert_msg")).alias("alert_msg")])
+
+
+def clean_notifications(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed notifications (no dedup) and notification rejects.
+
+    Negative rain becomes 0; type and severity are whitelisted ignoring case
+    with the input's spelling kept; the message is trimmed, pipes kept.
+    """
+    judged = judge_notices(raw)
+    return accepted(judged, NOTICE_LINEAGE), rejected(judged, tables.NOTICES_SCHEMA)
 
 
 # ---------------------------------------------------------------- stations
@@ -158,19 +190,24 @@ def station_rules(df: DataFrame):
     ]
 
 
-def clean_stations(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed and trimmed station rows (no dedup) and station rejects."""
-    good, rejects = split_rejects(raw, station_rules(raw))
-    clean = good.select(
+STATION_LINEAGE = ["batch_id", "source_file", "sheet_name", "row_no", "load_ts"]
+
+
+def judge_stations(raw: DataFrame) -> DataFrame:
+    return judge(raw, station_rules(raw), [
         tx.to_int(F.col("id_station")).alias("station_id"),
         tx.present(F.col("nom_station")).alias("station_name"),
         tx.present(F.col("ville")).alias("city"),
         tx.present(F.col("zone_geo")).alias("region"),
         F.when(~tx.is_missing(F.col("altitude")),
                tx.to_int(F.col("altitude"))).alias("altitude_m"),
-        tx.present(F.col("capteur_type")).alias("station_type"),
-        "batch_id", "source_file", "sheet_name", "row_no", "load_ts")
-    return clean, rejects
+        tx.present(F.col("capteur_type")).alias("station_type")])
+
+
+def clean_stations(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed and trimmed station rows (no dedup) and station rejects."""
+    judged = judge_stations(raw)
+    return accepted(judged, STATION_LINEAGE), rejected(judged, tables.SHEETS_SCHEMA)
 
 
 def latest_stations(clean: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The three dimensions of the star: calendar, station and alert.
 
-Each builder returns the candidate members with their attributes; keys are
+Each builder returns the whole dimension with current attributes; keys are
 given by :func:`climstar.operators.keys.assign_keys`, so that members that
 already have a key keep it and new ones are numbered after them in
 natural-key order.
@@ -72,11 +72,11 @@ def dim_temps_members(daily: DataFrame) -> DataFrame:
     return observed_dates(daily).select("date_complete", *calendar_columns(d))
 
 
-def build_dim_temps(daily: DataFrame, existing: DataFrame | None) -> DataFrame:
-    """New calendar members only, keyed after the existing ones."""
-    new = assign_keys(dim_temps_members(daily), existing, ["date_complete"],
-                      "id_temps")
-    return _conform(new, DIM_TEMPS_SCHEMA)
+def build_dim_temps(daily: DataFrame, existing: DataFrame | None = None,
+                    last_key: int = 0) -> DataFrame:
+    keyed = assign_keys(dim_temps_members(daily), existing, ["date_complete"],
+                        "id_temps", last_key)
+    return _conform(keyed, DIM_TEMPS_SCHEMA)
 
 
 # ----------------------------------------------------------------- station
@@ -107,11 +107,11 @@ def dim_station_members(station_attrs: DataFrame, daily: DataFrame,
 
 
 def build_dim_station(station_attrs: DataFrame, daily: DataFrame,
-                      locations: DataFrame, existing: DataFrame | None
-                      ) -> DataFrame:
-    new = assign_keys(dim_station_members(station_attrs, daily, locations),
-                      existing, ["code_station"], "id_station")
-    return _conform(new, DIM_STATION_SCHEMA)
+                      locations: DataFrame, existing: DataFrame | None = None,
+                      last_key: int = 0) -> DataFrame:
+    keyed = assign_keys(dim_station_members(station_attrs, daily, locations),
+                        existing, ["code_station"], "id_station", last_key)
+    return _conform(keyed, DIM_STATION_SCHEMA)
 
 
 # ------------------------------------------------------------------- alert
@@ -136,12 +136,12 @@ def dim_alerte_members(daily: DataFrame) -> DataFrame:
         F.concat_ws(" ", "type_precip", "severity_index").alias("description"))
 
 
-def build_dim_alerte(daily: DataFrame, existing: DataFrame | None
-                     ) -> DataFrame:
+def build_dim_alerte(daily: DataFrame, existing: DataFrame | None = None,
+                     last_key: int = 0) -> DataFrame:
     members = dim_alerte_members(daily)
     if existing is not None:
         existing = existing.select(
             "id_alerte", precip_type_key(F.col("type_precip")).alias("_t"),
             severity_key(F.col("severity_index")).alias("_s"))
-    new = assign_keys(members, existing, ["_t", "_s"], "id_alerte")
-    return _conform(new, DIM_ALERTE_SCHEMA)
+    keyed = assign_keys(members, existing, ["_t", "_s"], "id_alerte", last_key)
+    return _conform(keyed, DIM_ALERTE_SCHEMA)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from climstar.functions.calendar import yyyymmdd
-from climstar.functions.severity import severity_key, severity_label
+from climstar.functions.severity import (precip_type_key, severity_key,
+                                         severity_label)
 
 FACT_SCHEMA = T.StructType([
     T.StructField("id_releve", T.LongType()),
@@ -28,25 +29,27 @@ FACT_SCHEMA = T.StructType([
     T.StructField("qualite_donnee", T.StringType()),
 ])
 FACT_COLUMNS = FACT_SCHEMA.fieldNames()
-# The stored fact is partitioned by month and by a bucket of stations.
+# The stored fact is partitioned as the daily table is: by month and by a bucket
+# of stations.
 FACT_PARTITION, FACT_BUCKET = "mois_partition", "station_bucket"
 FACT_PARTITIONS = [FACT_PARTITION, FACT_BUCKET]
 STORED_FACT_SCHEMA = T.StructType(
     FACT_SCHEMA.fields + [T.StructField(FACT_PARTITION, T.StringType()),
                           T.StructField(FACT_BUCKET, T.IntegerType())])
-BUCKETS_CONF = "spark.climstar.stationBuckets"
 FACT_KEYS = ["id_temps", "id_station"]
 
 
 def alert_for_label(dim_alerte: DataFrame) -> DataFrame:
-    """Highest ``id_alerte`` per lower-cased severity label.
+    """The ``id_alerte`` used for each lower-cased severity label: that of its last
+    precipitation type, so that it does not depend on when a pair was first seen.
 
     At most one row per distinct severity spelling, which cleaning limits to
     four labels ignoring case, so the lookup is safe to broadcast.
     """
     return (dim_alerte.groupBy(severity_key(F.col("severity_index"))
                               .alias("_label"))
-            .agg(F.max("id_alerte").alias("id_alerte")))
+            .agg(F.max_by("id_alerte", precip_type_key(F.col("type_precip")))
+                 .alias("id_alerte")))
 
 
 def build_fact(daily: DataFrame, dim_temps: DataFrame, dim_station: DataFrame,
@@ -63,7 +66,6 @@ def build_fact(daily: DataFrame, dim_temps: DataFrame, dim_station: DataFrame,
     stations = dim_station.select(F.col("code_station").alias("station_id"),
                                   "id_station")
     label = severity_key(severity_label(F.col("severity_rank")))
-    buckets = int(daily.sparkSession.conf.get(BUCKETS_CONF, "1"))
     keyed = (daily.join(F.broadcast(temps), "day")
              .join(stations, "station_id")
              .withColumn("_label", label)
@@ -77,7 +79,6 @@ def build_fact(daily: DataFrame, dim_temps: DataFrame, dim_station: DataFrame,
         F.lit(0).cast("decimal(6,2)").alias("radiation_solaire"),
         "idhc_30j", "jours_sans_pluie", "score_risque",
         "niveau_stress_hydrique", "qualite_donnee",
-        F.date_format("day", "yyyy-MM").alias(FACT_PARTITION),
-        F.pmod(F.xxhash64("id_station"), F.lit(buckets)).alias(FACT_BUCKET))
+        *FACT_PARTITIONS)
     return out.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
                         for f in STORED_FACT_SCHEMA.fields])

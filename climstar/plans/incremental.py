@@ -1,8 +1,8 @@
-"""Incremental loads: bring a built warehouse up to date with new batches.
+"""Incremental loads: bring a built warehouse up to date with new rows.
 
-A new batch brings new reading versions (corrections, late lines, copies),
-new notifications and possibly a new version of the station list.  Their
-effect on the warehouse is local in time:
+A load brings new reading versions (corrections, late lines, copies), new
+notifications and possibly a new version of the station list.  Their effect on
+the warehouse is local in time:
 
 * a reading or notification changes the weather of its own station-day;
 * a station that joins the list brings in every day of its readings;
@@ -13,13 +13,11 @@ So for each touched station only the days from its earliest touched day
 ``d0`` onwards are recomputed.  They need the stored days back to
 ``d0 - 29`` for the rolling rain, plus one stored day before ``d0`` whose
 known streak the recomputed series carries on from.  Clean readings are
-read only for the touched station-days, through the month partitions that
-hold them; the daily and fact tables are rewritten only in the months that
-hold a changed row.
+read only for the touched station-days, through the partitions that hold them;
+of the daily table and the fact, only partitions with a changed row are rewritten.
 
-Every write either replaces a batch's own partition or merges by key, so an
-increment that stops half-way and is redone gives the same tables; the
-caller records the batches in the ledger afterwards.
+Taking a batch back out (:func:`withdraw_batch`) is the same work: what it
+touched is computed again from the rows that remain.
 """
 
 from __future__ import annotations
@@ -30,16 +28,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from climstar.plans import cleaning, daily, enrich, fact, pipeline_sql
+from climstar.plans import cleaning, daily, enrich, fact, pipeline_sql, staging
 from climstar.plans import warehouse as W
 from climstar.session import ensure_checkpoint_dir
 from climstar.sources import store as st
-from climstar.sources.tables import (NOTICES, READINGS, SCHEMAS, SHEETS,
-                                     Sources)
+from climstar.sources.tables import SHEETS, Sources, read_table
 
 RAIN_WINDOW_DAYS = 30
-CHANGES = "fact_changes"
-CHANGE_PARTITION = "increment"
 KEY = ["station_id", "day"]
 # Daily measure and indicator columns compared to decide whether a
 # station-day's fact changed.
@@ -56,74 +51,38 @@ class Touched:
     first_day: DataFrame
 
 
-def only_batches(sources: Sources, pending: DataFrame) -> Sources:
-    new = W.in_batches(pending)
-    return Sources(sources.readings.where(new), sources.notices.where(new),
-                   sources.sheets.where(new), sources.locations)
+def restated_stations(wh: st.Warehouse) -> DataFrame:
+    """Stations whose attributes differ from those before the present changes."""
+    now = enrich.station_attributes(W.clean_stations(wh))
+    before = enrich.station_attributes(W.clean_stations(wh.at(wh.version)))
+    return now.exceptAll(before).unionByName(before.exceptAll(now)).select(
+        "station_id").distinct()
 
 
-def merge_clean(wh: st.Warehouse, new: Sources, unit: str = "batch_id",
-                unit_value: int | None = None
-                ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Clean the new rows into the clean and reject tables.
-
-    Clean readings are merged by key, the latest version winning.  Rejects,
-    notifications and station rows keep every row, copies included, so
-    they are written as whole partitions of ``unit``: the load batch, or
-    the stream epoch, that brought them, which a redo replaces.
-
-    ``unit_value``, when given, is the value of ``unit`` for all the rows.
+def touched_days(wh: st.Warehouse, readings: DataFrame, notices: DataFrame,
+                 sheets: DataFrame, match: str) -> Touched:
+    """Station-days whose rows may have changed.
 
-    Returns the new clean readings, the new clean notifications and the
-    stations the new station rows name.
+    ``readings`` and ``notices`` are clean rows that came or went; ``sheets`` tells
+    whether the station list did.  Only then are readings of other days looked at:
+    all those of stations that joined, left or have new attributes.
     """
-    def tag(df: DataFrame) -> DataFrame:
-        if unit_value is None:
-            return df
-        return df.withColumn(unit, F.lit(unit_value).cast("long"))
-
-    readings, reading_rejects = cleaning.clean_readings(new.readings)
-    wh.replace_partitions(tag(reading_rejects), W.READING_REJECTS, [unit])
-    wh.merge_latest(W.with_reading_month(readings), W.CLEAN_READINGS,
-                    ["station_id", "meteo_timestamp"], cleaning.READING_ORDER,
-                    W.PARTS)
-
-    notices, notice_rejects = cleaning.clean_notifications(new.notices)
-    wh.replace_partitions(tag(notice_rejects), W.NOTICE_REJECTS, [unit])
-    wh.replace_partitions(tag(notices), W.CLEAN_NOTICES, [unit])
-
-    stations, station_rejects = cleaning.clean_stations(new.sheets)
-    wh.replace_partitions(tag(station_rejects), W.STATION_REJECTS, [unit])
-    wh.replace_partitions(tag(stations), W.CLEAN_STATIONS, [unit])
-    # Stations the new rows list: new members bring all their days in, and
-    # a new version of an existing station changes the attributes of all
-    # its enriched readings.
-    relisted = stations.select("station_id").distinct()
-    return readings, notices, relisted
-
-
-def touched_days(wh: st.Warehouse, readings: DataFrame, notices: DataFrame,
-                 relisted: DataFrame, match: str) -> Touched:
-    """Station-days of listed stations whose rows may have changed."""
     days = readings.select("station_id",
                            F.to_date("meteo_timestamp").alias("day"))
-    whole_stations = relisted
+    whole_stations = None if sheets.isEmpty() else restated_stations(wh)
+    noted = notices.select(F.col("station_code").alias("station_id"),
+                           F.col("notif_date").alias("day"))
     if match == enrich.STATION_DAY:
-        days = days.unionByName(notices.select(
-            F.col("station_code").alias("station_id"),
-            F.col("notif_date").alias("day")))
+        days = days.unionByName(noted)
     else:
         # The station's latest notice is attached to all its days.
-        whole_stations = whole_stations.unionByName(
-            notices.select(F.col("station_code").alias("station_id")))
-    all_days = (wh.read(W.CLEAN_READINGS)
-                .join(whole_stations, "station_id", "left_semi")
-                .select("station_id",
-                        F.to_date("meteo_timestamp").alias("day")))
-    listed = wh.read(W.CLEAN_STATIONS).select("station_id").distinct()
-    touched = (days.unionByName(all_days).distinct()
-               .join(listed, "station_id", "left_semi"))
-    touched = touched.checkpoint(eager=True)
+        noted = noted.select("station_id")
+        whole_stations = noted if whole_stations is None else whole_stations.union(noted)
+    if whole_stations is not None:
+        days = days.unionByName(
+            wh.read(W.CLEAN_READINGS).join(whole_stations, "station_id", "left_semi")
+            .select("station_id", F.to_date("meteo_timestamp").alias("day")))
+    touched = days.distinct().checkpoint(eager=True)
     first = touched.groupBy("station_id").agg(F.min("day").alias("_d0"))
     return Touched(touched, first)
 
@@ -132,7 +91,7 @@ def touched_inputs(wh: st.Warehouse, touched: Touched, match: str
                    ) -> tuple[DataFrame, DataFrame]:
     """Clean readings and notifications of the touched station-days.
 
-    Readings are read only from the months of touched days (a partition
+    Readings are read only from the partitions of touched days (a partition
     filter) and then only for the touched days.
     """
     parts = W.with_day_month(touched.days)
@@ -141,7 +100,7 @@ def touched_inputs(wh: st.Warehouse, touched: Touched, match: str
                 .withColumn("day", F.to_date("meteo_timestamp"))
                 .join(touched.days, KEY, "left_semi")
                 .drop("day"))
-    notices = wh.read(W.CLEAN_NOTICES)
+    notices = W.clean_notices(wh)
     if match == enrich.STATION_DAY:
         notices = notices.join(
             touched.days.select(F.col("station_id").alias("station_code"),
@@ -156,19 +115,22 @@ def touched_inputs(wh: st.Warehouse, touched: Touched, match: str
 
 def refresh_enriched(wh: st.Warehouse, touched: Touched, match: str) -> None:
     """Re-enrich the readings of the touched station-days, rewriting only
-    the months that hold them."""
+    the partitions that hold them."""
+    parts = W.with_day_month(touched.days)
+    kept = (wh.read(W.ENRICHED).where(st.partition_filter(parts, W.PARTS))
+            .withColumn("day", F.to_date("meteo_timestamp"))
+            .join(touched.days, KEY, "left_anti").drop("day"))
     readings, notices = touched_inputs(wh, touched, match)
-    rows = enrich.enrich(readings, wh.read(W.CLEAN_STATIONS), notices, match)
-    wh.upsert(W.with_reading_month(rows), W.ENRICHED,
-              ["station_id", "meteo_timestamp"], W.PARTS)
+    rows = enrich.enrich(readings, W.clean_stations(wh), notices, match)
+    wh.replace_partitions(kept.unionByName(W.with_reading_month(rows)), W.ENRICHED,
+                          W.PARTS, emptied=parts)
 
 
 def recompute_weather(wh: st.Warehouse, touched: Touched, match: str
                       ) -> DataFrame:
     """Daily weather of the touched station-days from the clean tables."""
     readings, notices = touched_inputs(wh, touched, match)
-    return daily.daily_weather(readings, wh.read(W.CLEAN_STATIONS), notices,
-                               match)
+    return daily.daily_weather(readings, W.clean_stations(wh), notices, match)
 
 
 def recompute_days(wh: st.Warehouse, touched: Touched, weather: DataFrame,
@@ -212,116 +174,142 @@ def recompute_days(wh: st.Warehouse, touched: Touched, weather: DataFrame,
             .drop("_carried", "_d0"))
 
 
-def apply_rows(wh: st.Warehouse, new: Sources,
-               match: str = enrich.STATION_DAY, unit: str = "batch_id",
-               unit_value: int | None = None, log_as: int | None = None,
-               keep_enriched: bool = True) -> DataFrame | None:
-    """Apply new raw rows to a warehouse; return the recomputed fact rows.
+def put_days(wh: st.Warehouse, touched: Touched, days: DataFrame, earliest) -> DataFrame:
+    """Put recomputed daily rows in place of the stored ones from each touched
+    station's ``d0`` on, in the partitions where they differ; return those that do."""
+    stored = wh.read(W.DAILY).where(
+        F.col(W.MONTH) >= F.lit(earliest.strftime("%Y-%m")))
+    old = (stored.join(touched.first_day, "station_id").where(F.col("day") >= F.col("_d0"))
+           .select(*days.columns))
+    changed = days.exceptAll(old).checkpoint(eager=True)
+    gone = old.join(days, KEY, "left_anti").select(*KEY, *W.PARTS).checkpoint(eager=True)
+    parts = changed.select(*W.PARTS).unionByName(gone.select(*W.PARTS))
+    replaced = changed.select(*KEY).unionByName(gone.select(*KEY))
+    kept = (stored.where(st.partition_filter(parts, W.PARTS))
+            .join(replaced, KEY, "left_anti"))
+    wh.replace_partitions(kept.unionByName(changed), W.DAILY, W.PARTS, emptied=parts)
+    return changed
+
+
+def put_facts(wh: st.Warehouse, locations: DataFrame) -> None:
+    """Bring dimensions and fact in line with the daily table.
+
+    The fact follows it partition by partition.  Only when another alert member
+    now stands for a severity label, or a station's key is gone, does the fact of
+    older days change as well; that is rare, as there are few alert pairs.
+    """
+    before = wh.at(wh.version)
+    W.put_dimensions(wh, locations)
+    alerts = [sorted(fact.alert_for_label(w.read(W.DIM_ALERTE)).collect(), key=str)
+              if w.exists(W.DIM_ALERTE) else [] for w in (before, wh)]
+    days = wh.read(W.DAILY)
+    if alerts[0] != alerts[1]:
+        wh.overwrite(W.fact_rows(wh, days), W.FACT, fact.FACT_PARTITIONS)
+        return
+    changed = wh.changed_partitions(W.DAILY, before)
+    was = before.read(W.DAILY).where(changed).select(*W.PARTS)
+    wh.replace_partitions(W.fact_rows(wh, days.where(changed)), W.FACT,
+                          fact.FACT_PARTITIONS, emptied=was)
 
-    With ``log_as``, the fact rows added or changed are logged as that
-    increment.  Returns None when the rows touch no listed station-day.
+
+def recompute(wh: st.Warehouse, touched: Touched, locations: DataFrame, match: str,
+              keep_enriched: bool = True) -> DataFrame | None:
+    """Compute all tables behind the clean ones again where ``touched`` says so.
+
+    Returns the daily rows that were added or changed, or None if no day was touched.
     """
-    ensure_checkpoint_dir(wh.spark)
-    readings, notices, relisted = merge_clean(wh, new, unit, unit_value)
-    touched = touched_days(wh, readings, notices, relisted, match)
     earliest = touched.first_day.agg(F.min("_d0")).first()[0]
     if earliest is None:
-        if log_as is not None:
-            _record_changes(wh, None, None, log_as)
         return None
     if keep_enriched:
         refresh_enriched(wh, touched, match)
     weather = recompute_weather(wh, touched, match)
     days = W.with_day_month(recompute_days(wh, touched, weather, earliest))
-    days = days.checkpoint(eager=True)
-
-    stored_daily = wh.read(W.DAILY).select(*days.columns)
-    changed_days = days.subtract(stored_daily)
-    wh.upsert(changed_days, W.DAILY, KEY, W.PARTS)
-
-    W.add_dimension_members(wh, days, new.locations)
-    new_fact = W.fact_rows(wh, days)
-    new_fact = new_fact.checkpoint(eager=True)
-    current = (wh.read(W.FACT, fact.STORED_FACT_SCHEMA)
-               .where(st.partition_filter(new_fact, fact.FACT_PARTITIONS)))
-    if log_as is not None:
-        _record_changes(wh, new_fact, current, log_as)
-    changed = new_fact.subtract(current.select(*new_fact.columns))
-    wh.upsert(changed, W.FACT, fact.FACT_KEYS, fact.FACT_PARTITIONS,
-              fact.STORED_FACT_SCHEMA)
-    return new_fact
-
-
-def apply_increment(wh: st.Warehouse, sources: Sources, pending: DataFrame,
-                    match: str = enrich.STATION_DAY) -> None:
-    """Apply the batches ``pending`` to a warehouse holding earlier ones."""
-    W._stage(wh, sources, pending)
-    increment = pending.agg(
-        F.max_by("batch_id", F.struct("load_ts", "batch_id"))).first()[0]
-    apply_rows(wh, only_batches(sources, pending), match, "batch_id",
-               log_as=increment)
-
-
-def empty_tables(wh: st.Warehouse, match: str = enrich.STATION_DAY) -> None:
-    """Create the daily and fact tables empty, with their schemas, so that
-    rows can be applied to a warehouse that has none yet."""
-    spark = wh.spark
-    none = {n: spark.createDataFrame([], s) for n, s in SCHEMAS.items()}
-    readings, _ = cleaning.clean_readings(none[READINGS])
-    notices, _ = cleaning.clean_notifications(none[NOTICES])
-    stations, _ = cleaning.clean_stations(none[SHEETS])
-    days = W.with_day_month(daily.with_indicators(
-        daily.daily_weather(readings, stations, notices, match)))
-    if not wh.exists(W.DAILY):
-        wh.overwrite(days, W.DAILY, W.PARTS)
-    if not wh.exists(W.FACT):
-        wh.overwrite(spark.createDataFrame([], fact.STORED_FACT_SCHEMA),
-                     W.FACT, fact.FACT_PARTITIONS)
-
-
-def _record_changes(wh: st.Warehouse, new_fact: DataFrame | None,
-                    current: DataFrame | None, increment: int) -> None:
-    """Log the fact rows this increment adds or changes, once.
-
-    The log of an increment is written before the fact itself and never
-    rewritten, so a redone increment keeps the first, complete log.
+    changed = put_days(wh, touched, days.checkpoint(eager=True), earliest)
+    put_facts(wh, locations)
+    return changed
+
+
+def apply_staged(wh: st.Warehouse, new: W.Staged, locations: DataFrame,
+                 match: str = enrich.STATION_DAY, keep_enriched: bool = True
+                 ) -> DataFrame | None:
+    """Apply raw rows just staged; return the daily rows they added or changed."""
+    ensure_checkpoint_dir(wh.spark)
+    readings = cleaning.latest_readings(new.readings).checkpoint(eager=True)
+    wh.merge_latest(W.with_reading_month(readings), W.CLEAN_READINGS,
+                    ["station_id", "meteo_timestamp"], cleaning.READING_ORDER, W.PARTS)
+    notices = cleaning.accepted(new.notices, cleaning.NOTICE_LINEAGE)
+    touched = touched_days(wh, readings, notices, new.sheets, match)
+    return recompute(wh, touched, locations, match, keep_enriched)
+
+
+def withdraw_batch(wh: st.Warehouse, batch_id: int, locations: DataFrame,
+                   match: str = enrich.STATION_DAY) -> None:
+    """Take a load batch back out, as if it had never been loaded.
+
+    Corrected readings return to the version before, stations to the attributes
+    before, and what only this batch brought is gone; other members keep their
+    keys.  The batch is noted as withdrawn, so that no later run loads it again.
     """
-    if wh.exists(f"{CHANGES}/{CHANGE_PARTITION}={increment}"):
+    ensure_checkpoint_dir(wh.spark)
+    withdrawn = wh.note(W.WITHDRAWN) or []
+    if batch_id in withdrawn:
         return
-    schema = "id_temps int, id_station int, change string"
-    if new_fact is None:
-        log = wh.spark.createDataFrame([], schema)
-    else:
-        cols = [c for c in COMPARED if c in new_fact.columns]
-        before = current.select(*fact.FACT_KEYS, F.lit(True).alias("_was"),
-                                *[F.col(c).alias(f"_b_{c}") for c in cols])
-        differs = F.lit(False)
-        for c in cols:
-            differs = differs | ~F.col(c).eqNullSafe(F.col(f"_b_{c}"))
-        log = (new_fact.join(before, fact.FACT_KEYS, "left")
-               .select(*fact.FACT_KEYS,
-                       F.when(F.col("_was").isNull(), F.lit("new"))
-                       .when(differs, F.lit("changed")).alias("change"))
-               .where(F.col("change").isNotNull()))
-    log = log.withColumn(CHANGE_PARTITION, F.lit(increment).cast("long"))
-    if log.isEmpty():
-        # An empty write leaves no partition folder; mark the increment.
-        log = wh.spark.createDataFrame(
-            [(None, None, None, increment)],
-            schema + f", {CHANGE_PARTITION} long")
-    wh.replace_partitions(log, CHANGES, [CHANGE_PARTITION])
-
-
-def changes_of(wh: st.Warehouse, increment: int) -> DataFrame:
-    """The logged fact changes of one increment, by natural keys."""
-    star = W.star_of(wh)
-    log = (wh.read(CHANGES).where(F.col(CHANGE_PARTITION) == increment)
-           .where(F.col("change").isNotNull()))
-    return (log.join(star.dim_temps.select("id_temps", "date_complete"),
-                     "id_temps")
-            .join(star.dim_station.select("id_station", "code_station"),
-                  "id_station")
-            .select("code_station", "date_complete", "change"))
+    mine = F.col("batch_id") == batch_id
+    with wh.changes():
+        wh.set_note(W.WITHDRAWN, sorted([*withdrawn, batch_id]))
+        taken = {}
+        for name in (staging.RAW_READINGS, staging.RAW_NOTICES, staging.RAW_STATIONS):
+            raw = wh.read(name)
+            taken[name] = raw.where(mine)
+            parts = taken[name].select(*W.RAW_PARTS).distinct()
+            wh.replace_partitions(raw.where(st.partition_filter(parts, W.RAW_PARTS) & ~mine),
+                                  name, W.RAW_PARTS, emptied=parts)
+        wh.overwrite(st.applied_loads(wh).where(~mine).coalesce(1), st.LEDGER)
+        # Where the batch had the latest version of a reading, the one before counts.
+        lost = W.with_reading_month(
+            cleaning.latest_readings(taken[staging.RAW_READINGS])).checkpoint(eager=True)
+        keys = ["station_id", "meteo_timestamp"]
+        stored = wh.read(W.CLEAN_READINGS).where(st.partition_filter(lost, W.PARTS))
+        rest = cleaning.accepted(wh.read(staging.RAW_READINGS), cleaning.READING_ORDER)
+        earlier = cleaning.latest_per_key(rest.join(lost, keys, "left_semi"), keys,
+                                          cleaning.READING_ORDER)
+        wh.replace_partitions(
+            stored.join(lost, keys, "left_anti").unionByName(W.with_reading_month(earlier)),
+            W.CLEAN_READINGS, W.PARTS, emptied=lost)
+        notices = cleaning.accepted(taken[staging.RAW_NOTICES], cleaning.NOTICE_LINEAGE)
+        touched = touched_days(wh, lost, notices, taken[staging.RAW_STATIONS], match)
+        recompute(wh, touched, locations, match)
+
+
+def create_tables(wh: st.Warehouse, sheets: DataFrame, locations: DataFrame,
+                  match: str = enrich.STATION_DAY) -> None:
+    """Create a warehouse that holds a station list and no readings yet."""
+    none = [wh.spark.createDataFrame([], s) for s in (W.READINGS_SCHEMA, W.NOTICES_SCHEMA)]
+    with wh.changes():
+        W.bulk_load(wh, W.stage(wh, Sources(*none, sheets, locations)), locations, match)
+
+
+def fact_changes(wh: st.Warehouse, before: st.Warehouse) -> DataFrame:
+    """Station-days whose fact is new or has other values than ``before``.
+
+    Only partitions that were written since are compared.
+    """
+    changed = wh.changed_partitions(W.FACT, before)
+
+    def rows(w: st.Warehouse) -> DataFrame:
+        return (w.read(W.FACT).where(changed)
+                .join(w.read(W.DIM_TEMPS).select("id_temps", "date_complete"), "id_temps")
+                .join(w.read(W.DIM_STATION).select("id_station", "code_station"), "id_station")
+                .select("code_station", "date_complete", F.struct(*COMPARED).alias("_values")))
+
+    was = rows(before).withColumnRenamed("_values", "_before")
+    joined = rows(wh).join(was, ["code_station", "date_complete"], "left")
+    return joined.select(
+        "code_station", "date_complete",
+        F.when(F.col("_before").isNull(), F.lit("new"))
+        .when(F.col("_values") != F.col("_before"), F.lit("changed")).alias("change")
+    ).where("change IS NOT NULL")
 
 
 def ordered_batches(sources: Sources) -> DataFrame:
@@ -364,6 +352,13 @@ def load_in_order(wh: st.Warehouse, sources: Sources,
     return st.applied_batches(wh)
 
 
+def last_sheets_batch(spark, source_dir: str) -> int | None:
+    """The batch that last brought a station list."""
+    last = (read_table(spark, source_dir, SHEETS)
+            .orderBy(F.desc("load_ts"), F.desc("batch_id")).first())
+    return last.batch_id if last else None
+
+
 def batch_and_time(sources: Sources, batch_id: int | None = None):
     """``(batch_id, load_ts)`` of the given batch, or of the last loaded."""
     batches = W.load_batches(sources)
@@ -376,17 +371,26 @@ def batch_and_time(sources: Sources, batch_id: int | None = None):
     return row.batch_id, row.load_ts
 
 
+def warehouse_with(spark, source_dir: str, batch_id: int, purpose: str,
+                   select=lambda sources: sources, match: str = enrich.STATION_DAY):
+    """A warehouse over ``select`` of the sources without a batch, to which the
+    batch then came; returned as of before and after that."""
+    sources = select(Sources.from_dir(spark, source_dir))
+    wh = st.Warehouse(spark, f"{W.warehouse_root(spark, source_dir, match)}"
+                             f"-{purpose}-{batch_id}")
+    if wh.note("without") is None:
+        W.build_warehouse(wh, sources.without(batch_id), match)
+        wh.set_note("without", wh.version)
+    W.build_warehouse(wh, sources, match)
+    return wh.at(wh.note("without")), wh
+
+
 def warehouse_through(spark, source_dir: str, batch_id: int | None = None,
                       match: str = enrich.STATION_DAY):
-    """A warehouse built over all other rows loaded up to batch B's last,
-    then brought up to date with B by an increment; returns it and B."""
-    sources = Sources.from_dir(spark, source_dir)
-    b, ts = batch_and_time(sources, batch_id)
-    wh = st.Warehouse(spark, f"{W.warehouse_root(spark, source_dir, match)}"
-                             f"-through-{b}")
-    W.build_warehouse(wh, sources.up_to(ts).without(b), match)
-    W.build_warehouse(wh, sources.up_to(ts), match)
-    return wh, b
+    """A warehouse over all rows loaded up to batch B's last, as of before and
+    after an increment brought B."""
+    b, ts = batch_and_time(Sources.from_dir(spark, source_dir), batch_id)
+    return warehouse_with(spark, source_dir, b, "through", lambda s: s.up_to(ts), match)
 
 
 FACT_BY_NATURAL_KEY = ["code_station", "date_complete", "precipitations_jour",
@@ -409,7 +413,7 @@ def incremental_fact_upsert_job(spark, source_dir: str,
                                 batch_id: int | None = None) -> DataFrame:
     """The fact after applying batch B (default: the last one) to the
     warehouse of all earlier batches, by natural keys."""
-    wh, _ = warehouse_through(spark, source_dir, batch_id)
+    _, wh = warehouse_through(spark, source_dir, batch_id)
     return fact_by_natural_key(wh)
 
 
@@ -419,12 +423,31 @@ def affected_station_days_job(spark, source_dir: str,
 
     By default B is the last batch that brought station sheets.
     """
-    if batch_id is None:
-        sheets = Sources.from_dir(spark, source_dir).sheets
-        last = sheets.orderBy(F.desc("load_ts"), F.desc("batch_id")).first()
-        batch_id = last.batch_id if last else None
-    wh, b = warehouse_through(spark, source_dir, batch_id)
-    return changes_of(wh, b)
+    batch_id = last_sheets_batch(spark, source_dir) if batch_id is None else batch_id
+    before, after = warehouse_through(spark, source_dir, batch_id)
+    return fact_changes(after, before)
+
+
+WITHDRAWN_COLUMNS = ["code_station", "date_complete", "altitude", "capteur_type",
+                     "temperature_max", "temperature_moy", "humidite_moyenne",
+                     "precipitations_jour", "idhc_30j", "jours_sans_pluie",
+                     "score_risque", "niveau_stress_hydrique"]
+
+
+def withdraw_batch_job(spark, source_dir: str, batch_id: int | None = None) -> DataFrame:
+    """The fact, with its station, after batch B was taken back out.
+
+    By default B is the last batch that brought station sheets.
+    """
+    batch_id = last_sheets_batch(spark, source_dir) if batch_id is None else batch_id
+    sources = Sources.from_dir(spark, source_dir)
+    wh = st.Warehouse(spark, f"{W.warehouse_root(spark, source_dir, enrich.STATION_DAY)}"
+                             f"-withdrawn-{batch_id}")
+    W.build_warehouse(wh, sources)
+    withdraw_batch(wh, batch_id, sources.locations)
+    star = W.star_of(wh)
+    return (star.fact.join(star.dim_station, "id_station").join(star.dim_temps, "id_temps")
+            .select(*WITHDRAWN_COLUMNS))
 
 
 def restart_interrupted_load_job(spark, source_dir: str, steps: int = 3

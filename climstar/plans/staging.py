@@ -1,9 +1,9 @@
 """Staging: each raw row as one pipe-joined text payload with its lineage.
 
-The raw tables keep the input exactly as loaded (no trimming, no escaping;
-a NULL field becomes the text ``null``) so that any later cleaning can be
-replayed from them.  Staging appends; the warehouse loader replaces a
-batch's partition instead, so that a redone batch is never doubled.
+The raw tables keep every field exactly as loaded (no trimming, no escaping),
+together with the outcome of cleaning it, so one pass over the input feeds them
+all.  A payload joins a row's fields; a NULL field becomes the text ``null``.
+Any later cleaning can be replayed from payloads (:func:`sources_from_payloads`).
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climstar.functions.text import pack
+from climstar.functions.text import pack, unpack
 from climstar.sources import tables
 
 READING_FIELDS = ["reading_time", "st_id", "temp_c", "hum_pct", "wind_speed"]
@@ -40,29 +40,38 @@ def pack_sheets(df: DataFrame) -> DataFrame:
                      "batch_id")
 
 
-def _stage(spark: SparkSession, source_dir: str, name: str, packer,
-           table: str) -> DataFrame:
-    from climstar.plans.warehouse import scratch_store
-    store = scratch_store(spark, source_dir, f"stage-{table}")
-    packed = packer(tables.read_table(spark, source_dir, name))
-    store.append(packed, table)
-    return store.read(table)
+def _staged(spark: SparkSession, source_dir: str, packer, table: str) -> DataFrame:
+    from climstar.plans.warehouse import ensure_warehouse
+    return packer(ensure_warehouse(spark, source_dir).read(table))
 
 
 def stage_readings_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Append the readings table of ``source_dir`` to a raw readings table."""
-    return _stage(spark, source_dir, tables.READINGS, pack_readings,
-                  RAW_READINGS)
+    """The staged payloads of the readings of ``source_dir``."""
+    return _staged(spark, source_dir, pack_readings, RAW_READINGS)
 
 
-def stage_notifications_job(spark: SparkSession, source_dir: str
-                            ) -> DataFrame:
-    return _stage(spark, source_dir, tables.NOTICES, pack_notices,
-                  RAW_NOTICES)
+def stage_notifications_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _staged(spark, source_dir, pack_notices, RAW_NOTICES)
 
 
 def stage_stations_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _stage(spark, source_dir, tables.SHEETS, pack_sheets, RAW_STATIONS)
+    return _staged(spark, source_dir, pack_sheets, RAW_STATIONS)
+
+
+def sources_from_payloads(readings: DataFrame, notices: DataFrame, sheets: DataFrame,
+                          locations: DataFrame) -> tables.Sources:
+    """The raw source rows that staged payloads were made from.
+
+    Fields are taken by position, the last being all that follows, so that
+    messages keep their pipes. Pipes in any other field can't be told apart.
+    """
+    def unpacked(staged: DataFrame, fields: list[str], name: str) -> DataFrame:
+        return (staged.select("*", *unpack(F.col("payload"), fields))
+                .select(*tables.SCHEMAS[name].fieldNames()))
+
+    return tables.Sources(unpacked(readings, READING_FIELDS, tables.READINGS),
+                          unpacked(notices, NOTICE_FIELDS, tables.NOTICES),
+                          unpacked(sheets, SHEET_FIELDS, tables.SHEETS), locations)
 
 
 # ------------------------------------------------------- SQL statements

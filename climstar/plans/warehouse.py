@@ -1,30 +1,30 @@
 """The warehouse loader: raw sources to the four star tables.
 
-``build_warehouse`` is the one entry point.  It applies every load batch of
-the sources that the warehouse has not yet applied.  An empty warehouse is
-built in bulk:
+``build_warehouse`` is the one entry point.  It applies all rows of the sources
+that the warehouse has not yet applied.  An empty warehouse is built in bulk:
 
-1. stage the new batches' raw rows (their partitions are replaced, so a
-   redone batch is never doubled);
-2. clean the three sources, writing clean tables and reject tables;
+1. judge and stage the raw rows of the three sources, in one pass over each;
+2. keep the latest version of each reading;
 3. aggregate per station-day, compute the indicators, write the daily table;
-4. add new calendar, station and alert members, keeping existing keys;
-5. write the fact, partitioned by month;
-6. record the batches in the ledger - the commit point.
+4. build the calendar, station and alert dimensions, keeping known keys;
+5. write the fact, partitioned as the daily table is;
+6. record what was loaded in the ledger.
 
 A warehouse that already holds batches is brought up to date incrementally
-(:mod:`climstar.plans.incremental`): only the station-days the new batches
-touch, and the later days whose indicators they influence, are recomputed,
-and only the months holding a changed row are rewritten.
-
-A stop anywhere before the ledger is written leaves the batches unrecorded,
-and the next run redoes them; every step before it replaces or merges, so
-redoing gives the same tables.  With nothing new to apply the job changes
-nothing.
+(:mod:`climstar.plans.incremental`): only the station-days the new rows touch,
+and the later days whose indicators they influence, are recomputed, and only the
+partitions holding a changed row are rewritten.
+
+All tables of a load become visible together, as one version of the warehouse
+(:mod:`climstar.sources.store`).  A stop anywhere before that leaves the version
+before it, and the next run does the load again.  With nothing new to apply the
+job changes nothing; a warehouse that has read all files of its source folder
+does not read them again to find that out.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,11 +33,11 @@ from pyspark.sql import functions as F
 from climstar.plans import cleaning, daily, dimensions, enrich, fact, staging
 from climstar.session import source_key, work_root
 from climstar.sources import store as st
-from climstar.sources.tables import NOTICES, READINGS, SHEETS, Sources
+from climstar.sources.tables import (LOCATIONS, NOTICES, NOTICES_SCHEMA, READINGS,
+                                     READINGS_SCHEMA, SHEETS, SHEETS_SCHEMA, Sources,
+                                     list_files, ntz_literal)
 
-CLEAN_READINGS, READING_REJECTS = "clean_readings", "reading_rejects"
-CLEAN_NOTICES, NOTICE_REJECTS = "clean_notifications", "notice_rejects"
-CLEAN_STATIONS, STATION_REJECTS = "clean_stations", "station_rejects"
+CLEAN_READINGS = "clean_readings"
 ENRICHED, DAILY = "enriched_readings", "daily_station"
 # Partition columns of the per-reading and per-day tables: the month
 # (yyyy-MM) and a bucket of stations, so that a load that touches a few
@@ -49,11 +49,15 @@ BUCKETS_CONF = "spark.climstar.stationBuckets"
 DIM_TEMPS, DIM_STATION, DIM_ALERTE = "dim_temps", "dim_station", "dim_alerte"
 FACT = "fait_releves_climatiques"
 STAR_TABLES = [DIM_TEMPS, DIM_STATION, DIM_ALERTE, FACT]
+# Raw tables are partitioned by how their rows were judged and by load month.
+LOAD_MONTH = "load_month"
+RAW_PARTS = [cleaning.OUTCOME, LOAD_MONTH]
+INPUT_FILES = "input_files"
 
 
 # Part of the path of every warehouse. Raise it when the stored tables change
 # in a way that this code cannot read; other changes keep the warehouse.
-LAYOUT = "v1"
+LAYOUT = "v2"
 
 
 def warehouse_root(spark: SparkSession, source_dir: str, match: str) -> str:
@@ -67,16 +71,6 @@ def open_warehouse(spark: SparkSession, source_dir: str,
     return st.Warehouse(spark, warehouse_root(spark, source_dir, match))
 
 
-def scratch_store(spark: SparkSession, source_dir: str, purpose: str
-                  ) -> st.Warehouse:
-    """A fresh store for one job run (jobs that append must not accumulate
-    rows from earlier runs)."""
-    import uuid
-    root = (f"{work_root(spark)}/climstar/{LAYOUT}/runs/{purpose}-"
-            f"{source_key(source_dir)}-{uuid.uuid4().hex[:8]}")
-    return st.Warehouse(spark, root)
-
-
 def load_parts(sources: Sources) -> DataFrame:
     """What each load brought: source table, load batch and load time."""
     parts = [df.select(F.lit(name).alias("source"), "batch_id", "load_ts")
@@ -95,26 +89,63 @@ def load_batches(sources: Sources) -> DataFrame:
 # ------------------------------------------------------------------ steps
 
 
-def in_batches(pending: DataFrame) -> F.Column:
-    """A predicate selecting the rows of the load batches in ``pending``.
+def in_loads(loads: list) -> F.Column:
+    """A predicate selecting the rows of ``(batch_id, load_ts)`` loads.
 
-    The batch list has one small row per batch and is read on the driver;
-    as a literal ``IN`` list the predicate reaches the Parquet scan, and
-    the cleaning rules run on the new batches' rows only (a semi join would
-    let the planner push them below the join onto every batch).
+    There is one small row per load, so they are read on the driver; as literals
+    they reach the Parquet scan.
     """
-    ids = sorted(r.batch_id for r in
-                 pending.select("batch_id").distinct().collect())
-    return F.col("batch_id").isin(ids) if ids else F.lit(False)
+    ids = sorted({load.batch_id for load in loads})
+    times = sorted({str(load.load_ts) for load in loads})
+    found = (F.col("batch_id").isin(ids)
+             & F.col("load_ts").isin([ntz_literal(t) for t in times])
+             if ids else F.lit(False))
+    if len(ids) > 1 and len(times) > 1:  # a batch may be loaded at several times
+        pairs = [F.struct(F.lit(load.batch_id).alias("batch_id"),
+                          ntz_literal(load.load_ts).alias("load_ts")) for load in loads]
+        found = found & F.array_contains(F.array(*pairs), F.struct("batch_id", "load_ts"))
+    return found
+
+
+@dataclass(frozen=True)
+class Staged:
+    """Judged raw rows of the three sources."""
+
+    readings: DataFrame
+    notices: DataFrame
+    sheets: DataFrame
+
+
+def stage(wh: st.Warehouse, sources: Sources) -> Staged:
+    """Judge and append raw rows; return them as written."""
+    def put(raw: DataFrame, judge, name: str) -> DataFrame:
+        judged = judge(raw).withColumn(LOAD_MONTH, month_of(F.col("load_ts")))
+        return wh.append(judged, name, RAW_PARTS)
+
+    return Staged(
+        put(sources.readings, cleaning.judge_readings, staging.RAW_READINGS),
+        put(sources.notices, cleaning.judge_notices, staging.RAW_NOTICES),
+        put(sources.sheets, cleaning.judge_stations, staging.RAW_STATIONS))
+
+
+def clean_notices(wh: st.Warehouse) -> DataFrame:
+    return cleaning.accepted(wh.read(staging.RAW_NOTICES), cleaning.NOTICE_LINEAGE)
+
+
+def clean_stations(wh: st.Warehouse) -> DataFrame:
+    return cleaning.accepted(wh.read(staging.RAW_STATIONS), cleaning.STATION_LINEAGE)
+
 
+def reading_rejects(wh: st.Warehouse) -> DataFrame:
+    return cleaning.rejected(wh.read(staging.RAW_READINGS), READINGS_SCHEMA)
 
-def _stage(wh: st.Warehouse, sources: Sources, pending: DataFrame) -> None:
-    new = in_batches(pending)
-    for df, packer, name in (
-            (sources.readings, staging.pack_readings, staging.RAW_READINGS),
-            (sources.notices, staging.pack_notices, staging.RAW_NOTICES),
-            (sources.sheets, staging.pack_sheets, staging.RAW_STATIONS)):
-        wh.replace_partitions(packer(df.where(new)), name, ["batch_id"])
+
+def notice_rejects(wh: st.Warehouse) -> DataFrame:
+    return cleaning.rejected(wh.read(staging.RAW_NOTICES), NOTICES_SCHEMA)
+
+
+def station_rejects(wh: st.Warehouse) -> DataFrame:
+    return cleaning.rejected(wh.read(staging.RAW_STATIONS), SHEETS_SCHEMA)
 
 
 def month_of(c: F.Column) -> F.Column:
@@ -140,30 +171,9 @@ def with_day_month(daily_rows: DataFrame) -> DataFrame:
         BUCKET: station_bucket(daily_rows, "station_id")})
 
 
-def _clean(wh: st.Warehouse, sources: Sources) -> None:
-    """Clean tables and rejects of every row of ``sources``.
-
-    Clean readings are partitioned by month, so that a later load merges
-    its versions into the months it touches; the other tables by batch, so
-    that a redone batch replaces its own rows.
-    """
-    clean, rejects = cleaning.clean_readings(sources.readings)
-    wh.overwrite(rejects, READING_REJECTS, ["batch_id"])
-    wh.overwrite(with_reading_month(clean), CLEAN_READINGS, PARTS)
-    for raw, cleaner, clean_name, reject_name in (
-            (sources.notices, cleaning.clean_notifications, CLEAN_NOTICES,
-             NOTICE_REJECTS),
-            (sources.sheets, cleaning.clean_stations, CLEAN_STATIONS,
-             STATION_REJECTS)):
-        clean, rejects = cleaner(raw)
-        wh.overwrite(rejects, reject_name, ["batch_id"])
-        wh.overwrite(clean, clean_name, ["batch_id"])
-
-
-def _daily(wh: st.Warehouse, match: str) -> None:
-    readings, stations, notices = (wh.read(CLEAN_READINGS),
-                                   wh.read(CLEAN_STATIONS),
-                                   wh.read(CLEAN_NOTICES))
+def put_daily(wh: st.Warehouse, match: str) -> None:
+    readings, stations, notices = (wh.read(CLEAN_READINGS), clean_stations(wh),
+                                   clean_notices(wh))
     wh.overwrite(with_reading_month(enrich.enrich(readings, stations, notices,
                                                   match)), ENRICHED, PARTS)
     per_day = daily.daily_weather(readings, stations, notices, match)
@@ -171,78 +181,80 @@ def _daily(wh: st.Warehouse, match: str) -> None:
                  PARTS)
 
 
-def add_dimension_members(wh: st.Warehouse, days: DataFrame,
-                          locations: DataFrame) -> None:
-    """Append the calendar, station and alert members that ``days`` (daily
-    rows) use and the dimensions lack; existing members keep their keys."""
-    stations = enrich.station_attributes(wh.read(CLEAN_STATIONS))
-    for name, schema, builder in (
-            (DIM_TEMPS, dimensions.DIM_TEMPS_SCHEMA,
-             lambda ex: dimensions.build_dim_temps(days, ex)),
-            (DIM_STATION, dimensions.DIM_STATION_SCHEMA,
-             lambda ex: dimensions.build_dim_station(stations, days,
-                                                     locations, ex)),
-            (DIM_ALERTE, dimensions.DIM_ALERTE_SCHEMA,
-             lambda ex: dimensions.build_dim_alerte(days, ex))):
-        existing = wh.read_or_none(name, schema)
-        wh.append(builder(existing), name)
+def put_dimensions(wh: st.Warehouse, locations: DataFrame) -> None:
+    """Bring the dimensions in line with the daily table and the station list.
+
+    Members keep their keys and get their current attributes; those no longer
+    observed are gone, and their keys are not given again.  Of the daily table
+    only a few narrow columns are read.
+    """
+    days = wh.read(DAILY)
+    stations = enrich.station_attributes(clean_stations(wh))
+    for name, key, builder in (
+            (DIM_TEMPS, "id_temps", lambda *known: dimensions.build_dim_temps(days, *known)),
+            (DIM_STATION, "id_station", lambda *known: dimensions.build_dim_station(
+                stations, days, locations, *known)),
+            (DIM_ALERTE, "id_alerte", lambda *known: dimensions.build_dim_alerte(
+                days, *known))):
+        before, last = wh.read_or_none(name), wh.note(f"last/{key}") or 0
+        members = builder(before, last).persist()
+        if before is None or not (members.exceptAll(before).isEmpty()
+                                  and before.exceptAll(members).isEmpty()):
+            wh.overwrite(members, name)
+            wh.set_note(f"last/{key}", max(last, members.agg(F.max(key)).first()[0] or 0))
+        members.unpersist()
 
 
 def fact_rows(wh: st.Warehouse, days: DataFrame) -> DataFrame:
     """Fact rows of the daily rows ``days``, keyed by the stored dimensions."""
-    return fact.build_fact(days, wh.read(DIM_TEMPS, dimensions.DIM_TEMPS_SCHEMA),
-                           wh.read(DIM_STATION, dimensions.DIM_STATION_SCHEMA),
-                           wh.read(DIM_ALERTE, dimensions.DIM_ALERTE_SCHEMA))
+    return fact.build_fact(days, wh.read(DIM_TEMPS), wh.read(DIM_STATION),
+                           wh.read(DIM_ALERTE))
 
 
-def _fact(wh: st.Warehouse) -> None:
-    new = fact_rows(wh, wh.read(DAILY))
-    current = wh.read_or_none(FACT, fact.STORED_FACT_SCHEMA)
-    if current is None:
-        wh.overwrite(new, FACT, fact.FACT_PARTITIONS)
-        return
-    changed = new.subtract(current.select(*new.columns))
-    wh.upsert(changed, FACT, fact.FACT_KEYS, fact.FACT_PARTITIONS,
-              fact.STORED_FACT_SCHEMA)
+def bulk_load(wh: st.Warehouse, staged: Staged, locations: DataFrame, match: str) -> None:
+    wh.overwrite(with_reading_month(cleaning.latest_readings(staged.readings)),
+                 CLEAN_READINGS, PARTS)
+    put_daily(wh, match)
+    put_dimensions(wh, locations)
+    wh.overwrite(fact_rows(wh, wh.read(DAILY)), FACT, fact.FACT_PARTITIONS)
 
 
-def _bulk_load(wh: st.Warehouse, sources: Sources, pending: DataFrame,
-               match: str) -> None:
-    _stage(wh, sources, pending)
-    _clean(wh, sources)
-    _daily(wh, match)
-    add_dimension_members(wh, wh.read(DAILY), sources.locations)
-    _fact(wh)
+# ---------------------------------------------------------------- the job
 
 
-# ---------------------------------------------------------------- the job
+WITHDRAWN = "batches_withdrawn"
 
 
 def build_warehouse(wh: st.Warehouse, sources: Sources,
                     match: str = enrich.STATION_DAY) -> DataFrame:
-    """Apply every batch of ``sources`` not yet applied; return table counts.
+    """Apply every load of ``sources`` not yet applied; return table counts.
 
-    A batch of which a further part has arrived is applied again as a whole,
-    so ``sources`` must still hold its earlier rows.
-    ``match`` selects how notifications are matched to readings (see
+    A load is what a batch brought to one source at one time; further parts of a
+    batch may follow later.  Batches that were withdrawn are left out.  ``match``
+    selects how notifications are matched to readings (see
     :mod:`climstar.plans.enrich`).
     """
     enrich.check_match(match)
-    applied = st.applied_loads(wh)
-    # One row per source and batch: kept on the driver so that the three raw
-    # tables are not rescanned each time the list is used.
     parts = load_parts(sources)
-    listed = parts.join(applied, parts.columns, "left_anti").collect()
-    if listed:
-        loads = wh.spark.createDataFrame(listed, st.LEDGER_SCHEMA)
-        pending = loads.groupBy("batch_id").agg(
-            F.max("load_ts").alias("load_ts"))
-        if applied.isEmpty():
-            _bulk_load(wh, sources, pending, match)
-        else:
-            from climstar.plans.incremental import apply_increment
-            apply_increment(wh, sources, pending, match)
-        st.record_loads(wh, loads)
+    withdrawn = wh.note(WITHDRAWN) or []
+    # One row per load, of which there are few beside the rows they brought.
+    loads = (parts.where(~F.col("batch_id").isin(withdrawn))
+             .join(st.applied_loads(wh), parts.columns, "left_anti").collect())
+    if loads or not wh.exists(FACT):
+        def new(df: DataFrame, name: str) -> DataFrame:
+            return df.where(in_loads([load for load in loads if load.source == name]))
+
+        with wh.changes():
+            first = not wh.exists(FACT)
+            staged = stage(wh, Sources(new(sources.readings, READINGS),
+                                       new(sources.notices, NOTICES),
+                                       new(sources.sheets, SHEETS), sources.locations))
+            if first:
+                bulk_load(wh, staged, sources.locations, match)
+            else:
+                from climstar.plans.incremental import apply_staged
+                apply_staged(wh, staged, sources.locations, match)
+            st.record_loads(wh, wh.spark.createDataFrame(loads, st.LEDGER_SCHEMA))
     return table_counts(star_of(wh))
 
 
@@ -257,11 +269,8 @@ class Star:
 
 
 def star_of(wh: st.Warehouse) -> Star:
-    return Star(
-        wh.read(DIM_TEMPS, dimensions.DIM_TEMPS_SCHEMA),
-        wh.read(DIM_STATION, dimensions.DIM_STATION_SCHEMA),
-        wh.read(DIM_ALERTE, dimensions.DIM_ALERTE_SCHEMA),
-        wh.read(FACT, fact.STORED_FACT_SCHEMA).select(*fact.FACT_COLUMNS))
+    return Star(wh.read(DIM_TEMPS), wh.read(DIM_STATION), wh.read(DIM_ALERTE),
+                wh.read(FACT).select(*fact.FACT_COLUMNS))
 
 
 def table_counts(star: Star, count_name: str = "row_count") -> DataFrame:
@@ -277,11 +286,38 @@ def table_counts(star: Star, count_name: str = "row_count") -> DataFrame:
     return out
 
 
+def read_new_files(wh: st.Warehouse, source_dir: str, match: str) -> None:
+    """Apply the files of a source folder that the warehouse has not read yet.
+
+    The listing of the folder is compared with that of the last time, so that a
+    warehouse that is up to date reads no source file.
+    """
+    spark, names = wh.spark, (READINGS, NOTICES, SHEETS, LOCATIONS)
+    files = {n: list_files(spark, f"{source_dir}/{n}.parquet") for n in names}
+    seen = {n: hashlib.sha256(repr(f).encode()).hexdigest() for n, f in files.items()}
+    before = wh.note(INPUT_FILES) or {}
+    if seen == before:
+        return
+    known = {tuple(r) for r in wh.read(INPUT_FILES).collect()} if wh.exists(INPUT_FILES) else set()
+    # Locations hold one row per station and are compared as a whole.
+    fresh = {n: [f for f in files[n] if f not in known] for n in names[:3]}
+    with wh.changes():
+        sources = Sources.from_files(spark, source_dir, {
+            n: [path for path, _, _ in f] for n, f in fresh.items()})
+        build_warehouse(wh, sources, match)
+        if before and seen[LOCATIONS] != before[LOCATIONS]:
+            put_dimensions(wh, sources.locations)
+        wh.append(spark.createDataFrame([f for part in fresh.values() for f in part],
+                                        "path string, bytes long, modified long").coalesce(1),
+                  INPUT_FILES)
+        wh.set_note(INPUT_FILES, seen)
+
+
 def ensure_warehouse(spark: SparkSession, source_dir: str,
                      match: str = enrich.STATION_DAY) -> st.Warehouse:
-    """The warehouse of ``source_dir``, brought up to date with its batches."""
+    """The warehouse of ``source_dir``, brought up to date with its files."""
     wh = open_warehouse(spark, source_dir, match)
-    build_warehouse(wh, Sources.from_dir(spark, source_dir), match)
+    read_new_files(wh, source_dir, match)
     return wh
 
 
@@ -296,8 +332,7 @@ def star_for(spark: SparkSession, source_dir: str,
 def build_warehouse_job(spark: SparkSession, source_dir: str,
                         match: str = enrich.STATION_DAY) -> DataFrame:
     """Load every batch of ``source_dir``; one row per star table."""
-    wh = open_warehouse(spark, source_dir, match)
-    return build_warehouse(wh, Sources.from_dir(spark, source_dir), match)
+    return table_counts(star_for(spark, source_dir, match))
 
 
 @dataclass(frozen=True)
@@ -319,11 +354,8 @@ def staged_clean(spark: SparkSession, source_dir: str,
     c = cleaning
     return Cleaned(
         wh.read(CLEAN_READINGS).select(*c.CLEAN_READING_COLUMNS),
-        wh.read(READING_REJECTS).select(*c.READING_REJECT_COLUMNS),
-        wh.read(CLEAN_NOTICES).select(*c.CLEAN_NOTICE_COLUMNS),
-        wh.read(NOTICE_REJECTS).select(*c.NOTICE_REJECT_COLUMNS),
-        wh.read(CLEAN_STATIONS).select(*c.CLEAN_STATION_COLUMNS),
-        wh.read(STATION_REJECTS).select(*c.STATION_REJECT_COLUMNS))
+        reading_rejects(wh), clean_notices(wh), notice_rejects(wh),
+        clean_stations(wh), station_rejects(wh))
 
 
 def enriched(wh: st.Warehouse) -> DataFrame:

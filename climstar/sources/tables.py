@@ -9,6 +9,7 @@ filters into the scan.
 from __future__ import annotations
 
 import os
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,6 +79,34 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(path, bytes, modification time) of the files below a table's path.
+
+    Only the file system's listing is read, no file. Spark lists the same files on
+    the driver before it scans them.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, folders = [], [root]
+    while folders:
+        for status in fs.listStatus(folders.pop()):
+            # One text per file: asking for each value would be a call of its own.
+            file, folder, size, modified = FILE_STATUS.search(status.toString()).groups()
+            name = os.path.basename(file)
+            if name[0] in "._" and "=" not in name:
+                continue
+            if folder == "true":
+                folders.append(status.getPath())
+            else:
+                found.append((file, int(size), int(modified)))
+    return sorted(found)
+
+
+FILE_STATUS = re.compile(
+    r"path=(.*?); isDirectory=(true|false);(?: length=(\d+);)?.*?modification_time=(\d+)")
+
+
 def ntz_literal(value) -> Column:
     """A load time as a literal without a zone, whatever zone the driver is in.
 
@@ -102,6 +131,18 @@ class Sources:
                    read_table(spark, source_dir, SHEETS),
                    read_table(spark, source_dir, LOCATIONS))
 
+    @classmethod
+    def from_files(cls, spark: SparkSession, source_dir: str,
+                   files: dict[str, list[str]]) -> "Sources":
+        """The rows of some files of the first three tables, and all locations."""
+        def some(name: str) -> DataFrame:
+            if not files[name]:
+                return spark.createDataFrame([], SCHEMAS[name])
+            return spark.read.schema(SCHEMAS[name]).parquet(*files[name])
+
+        return cls(some(READINGS), some(NOTICES), some(SHEETS),
+                   read_table(spark, source_dir, LOCATIONS))
+
     def up_to(self, max_load_ts) -> "Sources":
         """Only the rows loaded at or before ``max_load_ts`` (a literal)."""
         cut = ntz_literal(max_load_ts)

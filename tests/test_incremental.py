@@ -69,7 +69,7 @@ def test_parts_of_a_batch_that_arrive_later_are_loaded(spark, small, tmp_path):
 
 def test_increment_keeps_enriched_readings(spark, small):
     src, sources, b, ts = small
-    wh, _ = I.warehouse_through(spark, src, b)
+    _, wh = I.warehouse_through(spark, src, b)
     upto = sources.up_to(ts)
     readings, _ = cleaning.clean_readings(upto.readings)
     notices, _ = cleaning.clean_notifications(upto.notices)
