@@ -57,6 +57,9 @@ def assign_keys(members: DataFrame, existing: DataFrame | None,
         return number_in_order(members, order, key, last_key + 1)
     known = existing.select(*natural_key, key)
     top = max(last_key, existing.agg(F.max(key)).first()[0] or 0)
-    new = members.join(known, list(natural_key), "left_anti")
-    return (members.join(known, list(natural_key))
+    keyed = members.join(known, list(natural_key), "left").persist()
+    new = keyed.where(F.col(key).isNull()).drop(key)
+    if new.isEmpty():
+        return keyed
+    return (keyed.where(F.col(key).isNotNull())
             .unionByName(number_in_order(new, order, key, top + 1)))

@@ -372,14 +372,19 @@ def batch_and_time(sources: Sources, batch_id: int | None = None):
 
 
 def warehouse_with(spark, source_dir: str, batch_id: int, purpose: str,
-                   select=lambda sources: sources, match: str = enrich.STATION_DAY):
+                   select=lambda sources: sources, prepare=lambda wh: None,
+                   match: str = enrich.STATION_DAY):
     """A warehouse over ``select`` of the sources without a batch, to which the
-    batch then came; returned as of before and after that."""
+    batch then came; returned as of before and after that.
+
+    ``prepare`` may store further tables before the batch comes.
+    """
     sources = select(Sources.from_dir(spark, source_dir))
     wh = st.Warehouse(spark, f"{W.warehouse_root(spark, source_dir, match)}"
                              f"-{purpose}-{batch_id}")
     if wh.note("without") is None:
         W.build_warehouse(wh, sources.without(batch_id), match)
+        prepare(wh)
         wh.set_note("without", wh.version)
     W.build_warehouse(wh, sources, match)
     return wh.at(wh.note("without")), wh
@@ -390,7 +395,8 @@ def warehouse_through(spark, source_dir: str, batch_id: int | None = None,
     """A warehouse over all rows loaded up to batch B's last, as of before and
     after an increment brought B."""
     b, ts = batch_and_time(Sources.from_dir(spark, source_dir), batch_id)
-    return warehouse_with(spark, source_dir, b, "through", lambda s: s.up_to(ts), match)
+    return warehouse_with(spark, source_dir, b, "through", lambda s: s.up_to(ts),
+                          match=match)
 
 
 FACT_BY_NATURAL_KEY = ["code_station", "date_complete", "precipitations_jour",
@@ -484,3 +490,13 @@ FROM (SELECT batch_id, max(load_ts) AS load_ts
             UNION ALL SELECT batch_id, load_ts FROM station_sheets)
       GROUP BY batch_id)
 """
+
+# The fact with its station as if the last batch with station sheets had never come.
+WITHDRAWN_BATCH_SQL = pipeline_sql.with_star(
+    f"SELECT {', '.join(WITHDRAWN_COLUMNS)} FROM fait_releves_climatiques f"
+    " JOIN dim_station s ON s.id_station = f.id_station"
+    " JOIN dim_temps t ON t.id_temps = f.id_temps")
+for _table in ("weather_readings", "precip_notices", "station_sheets"):
+    WITHDRAWN_BATCH_SQL = WITHDRAWN_BATCH_SQL.replace(
+        f"FROM {_table}", f"FROM (SELECT * FROM {_table} WHERE batch_id <> (SELECT batch_id"
+        " FROM main.station_sheets ORDER BY load_ts DESC, batch_id DESC LIMIT 1))")

@@ -89,21 +89,19 @@ def load_batches(sources: Sources) -> DataFrame:
 # ------------------------------------------------------------------ steps
 
 
-def in_loads(loads: list) -> F.Column:
-    """A predicate selecting the rows of ``(batch_id, load_ts)`` loads.
+def in_loads(loads: list, applied: list) -> F.Column:
+    """A predicate selecting the rows of ``loads`` but not of those ``applied``.
 
     There is one small row per load, so they are read on the driver; as literals
-    they reach the Parquet scan.
+    they reach the Parquet scan.  Load times only count for a batch of which a part
+    was applied before.
     """
-    ids = sorted({load.batch_id for load in loads})
-    times = sorted({str(load.load_ts) for load in loads})
-    found = (F.col("batch_id").isin(ids)
-             & F.col("load_ts").isin([ntz_literal(t) for t in times])
-             if ids else F.lit(False))
-    if len(ids) > 1 and len(times) > 1:  # a batch may be loaded at several times
-        pairs = [F.struct(F.lit(load.batch_id).alias("batch_id"),
-                          ntz_literal(load.load_ts).alias("load_ts")) for load in loads]
-        found = found & F.array_contains(F.array(*pairs), F.struct("batch_id", "load_ts"))
+    begun = {load.batch_id for load in applied}
+    found = F.col("batch_id").isin(sorted({load.batch_id for load in loads} - begun))
+    for load in loads:
+        if load.batch_id in begun:
+            found = found | ((F.col("batch_id") == load.batch_id)
+                             & (F.col("load_ts") == ntz_literal(load.load_ts)))
     return found
 
 
@@ -235,14 +233,15 @@ def build_warehouse(wh: st.Warehouse, sources: Sources,
     :mod:`climstar.plans.enrich`).
     """
     enrich.check_match(match)
-    parts = load_parts(sources)
-    withdrawn = wh.note(WITHDRAWN) or []
     # One row per load, of which there are few beside the rows they brought.
-    loads = (parts.where(~F.col("batch_id").isin(withdrawn))
-             .join(st.applied_loads(wh), parts.columns, "left_anti").collect())
+    applied = st.applied_loads(wh).collect()
+    seen, withdrawn = set(applied), wh.note(WITHDRAWN) or []
+    loads = [load for load in load_parts(sources).collect()
+             if load not in seen and load.batch_id not in withdrawn]
     if loads or not wh.exists(FACT):
         def new(df: DataFrame, name: str) -> DataFrame:
-            return df.where(in_loads([load for load in loads if load.source == name]))
+            return df.where(in_loads(*([load for load in part if load.source == name]
+                                       for part in (loads, applied))))
 
         with wh.changes():
             first = not wh.exists(FACT)

@@ -133,20 +133,25 @@ def test_stopped_load_resumes_to_the_same_tables(spark, small, monkeypatch,
     I.load_in_order(clean_run, sources, batches_per_step=60)
 
     stopped = st.Warehouse(spark, str(tmp_path / "stopped"))
-    real_upsert = st.Warehouse.upsert
-    calls = {"n": 0}
+    write, calls = st.Warehouse._write, []
 
-    def failing_upsert(self, *a, **k):
-        calls["n"] += 1
-        if calls["n"] == 3:  # the fact write of the first increment
+    def stop_in_the_second_fact(self, df, name, by):
+        written = write(self, df, name, by)
+        calls.append(name)
+        if calls.count(W.FACT) == 2:  # replaces partitions of the first increment
             raise RuntimeError("stopped")
-        return real_upsert(self, *a, **k)
+        return written
 
-    monkeypatch.setattr(st.Warehouse, "upsert", failing_upsert)
+    monkeypatch.setattr(st.Warehouse, "_write", stop_in_the_second_fact)
     with pytest.raises(RuntimeError):
         I.load_in_order(stopped, sources, batches_per_step=60)
-    monkeypatch.setattr(st.Warehouse, "upsert", real_upsert)
-    I.load_in_order(stopped, sources, batches_per_step=60)
+    monkeypatch.setattr(st.Warehouse, "_write", write)
+    # The load before is whole, and so is what another session sees of it.
+    seen = st.Warehouse(spark, stopped.root)
+    assert st.applied_batches(seen).count() == 60
+    assert W.star_of(seen).fact.count() == W.star_of(stopped).fact.count() > 0
+    I.load_in_order(seen, sources, batches_per_step=60)
+    stopped = seen
 
     a, b = _tables(clean_run), _tables(stopped)
     for name in a:
