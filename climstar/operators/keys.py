@@ -49,17 +49,17 @@ def assign_keys(members: DataFrame, existing: DataFrame | None,
     """``members`` (one row per natural key) with their keys.
 
     Those in ``existing`` keep the key they have there. New ones are numbered in
-    natural-key order after ``last_key`` and the greatest existing key, so a key
-    that was once given is not given to another member.
+    natural-key order after ``last_key``, the greatest key ever given (by default the
+    greatest existing one), so a key is not given to another member later.
     """
     order = [F.col(c) for c in natural_key]
     if existing is None:
         return number_in_order(members, order, key, last_key + 1)
     known = existing.select(*natural_key, key)
-    top = max(last_key, existing.agg(F.max(key)).first()[0] or 0)
     keyed = members.join(known, list(natural_key), "left").persist()
     new = keyed.where(F.col(key).isNull()).drop(key)
     if new.isEmpty():
         return keyed
+    top = last_key or existing.agg(F.max(key)).first()[0] or 0
     return (keyed.where(F.col(key).isNotNull())
             .unionByName(number_in_order(new, order, key, top + 1)))

@@ -179,6 +179,13 @@ def put_daily(wh: st.Warehouse, match: str) -> None:
                  PARTS)
 
 
+def _differ(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two tables differ in any row, found in one pass over both."""
+    counts = (a.withColumn("_n", F.lit(1)).unionByName(b.withColumn("_n", F.lit(-1)))
+              .groupBy(*a.columns).agg(F.sum("_n").alias("_n")))
+    return not counts.where("_n <> 0").isEmpty()
+
+
 def put_dimensions(wh: st.Warehouse, locations: DataFrame) -> None:
     """Bring the dimensions in line with the daily table and the station list.
 
@@ -196,8 +203,7 @@ def put_dimensions(wh: st.Warehouse, locations: DataFrame) -> None:
                 days, *known))):
         before, last = wh.read_or_none(name), wh.note(f"last/{key}") or 0
         members = builder(before, last).persist()
-        if before is None or not (members.exceptAll(before).isEmpty()
-                                  and before.exceptAll(members).isEmpty()):
+        if before is None or _differ(members, before):
             wh.overwrite(members, name)
             wh.set_note(f"last/{key}", max(last, members.agg(F.max(key)).first()[0] or 0))
         members.unpersist()
