@@ -3,11 +3,13 @@
 1. *Runs.* Each task folds the equal texts of an Arrow batch into one row, a
    run, so that a text with any number of copies is shuffled once per batch.
 2. *Index.* The 64-bit key space is cut into ranges, each processed by one
-   owner task. It chains the distinct texts that share a key, comparing
-   bytes, and files every chain entry in an extendible hash: a bucket that
+   owner task with an extendible hash. Every run looks its text up there: the
+   directory leads to a bucket, in which the texts that share its key are
+   chained and compared byte by byte. A new text is added; a bucket that
    overflows is split on one more key bit, and the directory doubles when
    the bucket was already as deep as the directory.
-3. *Look-up.* The runs meet their index entries and unfold into rows again.
+3. *Unfolding.* The index is stored with the runs that found each entry, and
+   these unfold into rows again.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -27,6 +30,16 @@ from climstar.llm.storage import stored, table
 KEY_BITS = 64
 
 
+@dataclass
+class Entry:
+    """A distinct text, which is only held while runs with its key arrive."""
+
+    key: int
+    text: pa.Buffer | None
+    link: int
+    runs: list[tuple[int, int | None, int]] = field(default_factory=list)
+
+
 class Bucket:
     def __init__(self, depth: int):
         self.depth = depth
@@ -63,8 +76,9 @@ class ExtendibleHash:
         bit = self.key_bits - bucket.depth - 1
         for key, entry in bucket.entries:
             halves[key >> bit & 1].entries.append((key, entry))
-        first = self.directory.index(bucket)
         span = 1 << (self.depth - bucket.depth)
+        # All its keys lead to the bucket, so any of them tells its first slot.
+        first = (bucket.entries[0][0] >> (self.key_bits - self.depth)) // span * span
         self.directory[first:first + span] = (
             [halves[0]] * (span // 2) + [halves[1]] * (span // 2))
 
@@ -115,11 +129,15 @@ def _own_ranges(range_bits: int, capacity: int):
     """The task that owns some key ranges: rows arrive in order of the key."""
 
     def file_range(key_range: int, index: ExtendibleHash):
-        rows = [(key_range, slot, bucket.depth, key, link, run, keep, size,
-                 run == keeper)
-                for slot, bucket in index.buckets()
-                for _, (key, link, runs, keep, size, keeper) in bucket.entries
-                for run in runs]
+        rows = []
+        for slot, bucket in index.buckets():
+            for _, entry in bucket.entries:
+                known, keep, keeper = max((best is not None, best or 0, -run)
+                                          for run, best, _ in entry.runs)
+                size = sum(n for _, _, n in entry.runs)
+                rows += [(key_range, slot, bucket.depth, entry.key, entry.link, run,
+                          keep if known else None, size, run == -keeper)
+                         for run, _, _ in entry.runs]
         names = ["key_range", "bucket", "depth", "key", "link", "run_id",
                  "keep_id", "group_size", "keeps"]
         types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(),
@@ -127,41 +145,38 @@ def _own_ranges(range_bits: int, capacity: int):
         return pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, at_range, at_key, chain = None, None, None, []
-
-        def file_chain():
-            for link, (_, runs) in enumerate(chain):
-                known, keep, keeper = max((best is not None, best or 0, -run)
-                                          for run, best, _ in runs)
-                index.add((at_key << range_bits) % (1 << KEY_BITS), (
-                    at_key, link, [run for run, _, _ in runs],
-                    keep if known else None, sum(n for _, _, n in runs),
-                    -keeper))
+    def look_up(index: ExtendibleHash, key: int, text: pa.Buffer) -> Entry:
+        """The entry of a text, added at the end of its key's chain if it is new."""
+        place = (key << range_bits) % (1 << KEY_BITS)
+        chain = [e for k, e in index.bucket_of(place).entries if k == place]
+        for entry in chain:
+            if entry.text.equals(text):
+                return entry
+        entry = Entry(key, text, len(chain))
+        index.add(place, entry)
+        return entry
 
+    def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, at_range, held = None, None, []
         for batch in batches:
             columns = [batch.column(c).to_pylist()
                        for c in ("key_range", "key", "run_id", "best_id",
                                  "n_rows")]
             texts = batch.column("text")
             for i, (key_range, key, run, best, n) in enumerate(zip(*columns)):
-                if key != at_key or key_range != at_range:
-                    if at_range is not None:
-                        file_chain()
-                    if key_range != at_range:
-                        if at_range is not None:
-                            yield file_range(at_range, index)
-                        index = ExtendibleHash(capacity)
-                    at_range, at_key, chain = key_range, key, []
-                text = texts[i].as_buffer()
-                for known_text, runs in chain:
-                    if known_text.equals(text):
-                        runs.append((run, best, n))
-                        break
-                else:
-                    chain.append((text, [(run, best, n)]))
-        if at_range is not None:
-            file_chain()
+                if key_range != at_range:
+                    if index is not None:
+                        yield file_range(at_range, index)
+                    index, at_range = ExtendibleHash(capacity), key_range
+                if held and held[0].key != key:  # no run with that key will follow
+                    for entry in held:
+                        entry.text = None
+                    held = []
+                entry = look_up(index, key, texts[i].as_buffer())
+                if not entry.runs:
+                    held.append(entry)
+                entry.runs.append((run, best, n))
+        if index is not None:
             yield file_range(at_range, index)
 
     return own

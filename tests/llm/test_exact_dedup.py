@@ -2,8 +2,12 @@
 
 import hashlib
 import random
+import time
 
-from climstar.llm.exact_dedup import ExtendibleHash, drop_copies, find_copies
+import pyarrow as pa
+
+from climstar.llm.exact_dedup import (Bucket, ExtendibleHash, _own_ranges, drop_copies,
+                                      find_copies)
 
 ROWS = [(1, "a", "x"), (2, "a", None), (3, None, "y"), (4, "", "y"), (5, "b" * 200_000, "z"),
         (6, "b" * 200_000, "z"), (7, "A", "z"), (7, "A", "z"), (None, "a", "q"),
@@ -58,3 +62,46 @@ def test_buckets_split_and_the_directory_doubles():
         entries += bucket.entries
     assert sorted(entries) == sorted(zip(keys, range(len(keys))))
     assert all(i in [e for _, e in index.bucket_of(k).entries] for i, k in enumerate(keys))
+
+
+def owned():
+    """The entries that an owner task files for runs with few keys, by text."""
+    runs = sorted((k, t, i) for i, (k, t) in enumerate(
+        [(key, f"{key} {i % 3}") for key in range(40) for i in range(7)]))
+    keys, texts, ids = zip(*runs)
+    n = len(runs)
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array([0] * n), pa.array([k << 50 for k in keys]), pa.array(ids), pa.array(ids),
+         pa.array([1] * n), pa.array(texts)],
+        ["key_range", "key", "run_id", "best_id", "n_rows", "text"])
+    filed = pa.Table.from_batches(_own_ranges(0, 4)(iter([batch]))).to_pylist()
+    by_run = dict(zip(ids, texts))
+    return [(by_run[r["run_id"]], r["keep_id"], r["group_size"]) for r in filed]
+
+
+def test_runs_find_their_text_through_the_directory(monkeypatch):
+    right = owned()
+    assert len(right) == 280 and len({keep for _, keep, _ in right}) == 120
+    assert all(size == (3 if text.endswith(" 0") else 2) for text, _, size in right)
+    # With a directory that leads elsewhere, runs miss their text.
+    monkeypatch.setattr(ExtendibleHash, "bucket_of",
+                        lambda self, key: self.directory[-1 - (key >> (64 - self.depth))])
+    monkeypatch.setattr(ExtendibleHash, "add",
+                        lambda self, key, entry: self.directory[0].entries.append((key, entry)))
+    monkeypatch.setattr(ExtendibleHash, "__init__", two_slots)
+    assert len({keep for _, keep, _ in owned()}) > 120
+
+
+def two_slots(self, capacity):
+    self.depth, self.directory = 1, [Bucket(1), Bucket(1)]
+
+
+def test_inserting_takes_time_in_proportion():
+    def splits(n):
+        rng, index = random.Random(n), ExtendibleHash(capacity=8)
+        start = time.process_time()
+        for i in range(n):
+            index.add(rng.getrandbits(64), i)
+        return time.process_time() - start
+
+    assert min(splits(80_000) for _ in range(3)) < 4 * min(splits(40_000) for _ in range(3))
