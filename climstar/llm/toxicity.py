@@ -1,11 +1,12 @@
-"""Toxicity by a classifier chain over words.
+"""Toxicity by a classifier chain over words and their beginnings.
 
 The judged categories are predicted one after the other: the linear model of
 each also sees the probabilities of the categories before it. For training,
 those come from models that have not seen the row (out of fold), so that a
 later model learns how far an earlier one can be trusted. The models look at
 the words that tell most about any category, counted by Spark over the
-labelled rows.
+labelled rows. Beginnings of words, marked by a star, carry over to forms of a
+word that no labelled row holds.
 """
 
 from __future__ import annotations
@@ -25,9 +26,19 @@ from climstar.llm.storage import stored, table
 WORD = re.compile(r"[^\W\d_]+")
 
 
+#: Letters of the beginnings that count beside a whole word.
+BEGINNINGS = range(3, 8)
+
+
+def telling_parts(text: str) -> set[str]:
+    """The distinct words of a text and what longer ones begin with."""
+    words = set(WORD.findall(text.lower()))
+    return words | {word[:n] + "*" for word in words for n in BEGINNINGS if n < len(word)}
+
+
 @F.arrow_udf(ArrayType(StringType()))
-def distinct_words(texts: pa.Array) -> pa.Array:
-    return pa.array([sorted(set(WORD.findall(t.as_py().lower()))) for t in texts],
+def distinct_parts(texts: pa.Array) -> pa.Array:
+    return pa.array([sorted(telling_parts(t.as_py())) for t in texts],
                     pa.list_(pa.string()))
 
 
@@ -35,7 +46,7 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 0.2,
+def fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 1.0,
                steps: int = 12) -> np.ndarray:
     """Logistic regression by Newton's method; the last weight is the bias.
 
@@ -74,7 +85,7 @@ class ClassifierChain:
     def features(self, texts: Sequence[str]) -> np.ndarray:
         x = np.zeros((len(texts), len(self.words)))
         for row, text in zip(x, texts):
-            for word in self.words.keys() & WORD.findall(text.lower()):
+            for word in self.words.keys() & telling_parts(text):
                 row[self.words[word]] = 1
         return x
 
@@ -137,7 +148,7 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str],
     rows = stored(
         docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col], F.lit(""))
                     .alias("text")).join(F.broadcast(sample), "id")
-        .select("id", distinct_words("text").alias("words"), *targets)
+        .select("id", distinct_parts("text").alias("words"), *targets)
         .dropDuplicates(["words", *targets]), "labelled-words")
     words = {w: i for i, w in enumerate(telling_words(rows, targets, vocabulary))}
     known = F.array(*map(F.lit, words)) if words else F.array().cast("array<string>")

@@ -3,8 +3,10 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from climstar.llm.toxicity import drop_toxic, fit_chain, score_documents, train
+from tests.conftest import data_dir
 
 LABELS = "doc_id long, rude int, toxic int"
 
@@ -36,6 +38,20 @@ def test_held_out_documents_are_told_apart(spark):
     assert left == {i for i, toxic in found.items() if not toxic}
 
 
+def test_held_out_documents_of_all_languages(spark):
+    source = data_dir("sf0.1")
+    docs, labels = (spark.read.parquet(f"{source}/{n}.parquet") for n in ("documents", "labels"))
+    unseen = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
+    chain = train(docs, labels.where(~unseen), ["quality", "toxic"])
+    judged = docs.join(labels.where(unseen), "doc_id")
+    toxic = F.col("toxicity.p1") >= 0.5
+    caught, false, others = score_documents(judged, chain).agg(
+        F.avg(F.when(F.col("toxic") == 1, toxic.cast("int"))),
+        F.avg(F.when(F.col("toxic") == 0, toxic.cast("int"))),
+        F.avg(F.when((F.col("toxic") == 1) & (F.col("lang") != "en"), toxic.cast("int")))).first()
+    assert caught >= 0.85 and others >= 0.8 and false < 0.005, (caught, others, false)
+
+
 def test_later_models_use_earlier_categories():
     rng = np.random.default_rng(0)
     x = rng.integers(0, 2, (2000, 3)).astype(float)
