@@ -29,16 +29,7 @@ READING_ORDER = ["load_ts", "batch_id", "source_file", "line_no"]
 # rest of its lineage, so that later versions can be merged in.
 CLEAN_READING_COLUMNS = ["station_id", "meteo_timestamp", "temperature",
                          "humidity", "wind_speed", "load_ts"]
-CLEAN_NOTICE_COLUMNS = ["station_code", "notif_date", "precip_mm",
-                        "type_precip", "severity_index", "alert_msg",
-                        "batch_id", "source_file", "file_pos", "load_ts"]
-CLEAN_STATION_COLUMNS = ["station_id", "station_name", "city", "region",
-                         "altitude_m", "station_type", "batch_id",
-                         "source_file", "sheet_name", "row_no", "load_ts"]
 ERROR_COLUMNS = ["error_code", "error_message"]
-READING_REJECT_COLUMNS = tables.READINGS_SCHEMA.fieldNames() + ERROR_COLUMNS
-NOTICE_REJECT_COLUMNS = tables.NOTICES_SCHEMA.fieldNames() + ERROR_COLUMNS
-STATION_REJECT_COLUMNS = tables.SHEETS_SCHEMA.fieldNames() + ERROR_COLUMNS
 NOTICE_ORDER = ["load_ts", "batch_id", "source_file", "file_pos"]
 STATION_ORDER = ["load_ts", "batch_id", "source_file", "sheet_name", "row_no"]
 
