@@ -1,25 +1,13 @@
-"""Tables that jobs pass on through the folder all executors share."""
+"""Input tables of the corpus jobs, and tables passed on between their steps."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from climstar.session import work_root
+from climstar.sources.interim import stored
+
+__all__ = ["stored", "table"]
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new shared folder and return it as read from there.
-
-    This cuts the lineage: what follows survives lost executors without
-    running the steps before it again, and sees one fixed set of rows.
-    """
-    spark = df.sparkSession
-    path = f"{work_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
