@@ -124,13 +124,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5,
     with scores below 2**61). Shorter vectors count as filled up with zeros.
     Rows without an id or vector take no part, and a query never meets rows of
     its own id. Ties go to the smaller id; a query with fewer partners than
-    ``k`` returns them all.
+    ``k`` returns them all. Of several vectors under one id each can be found, but
+    only the smallest, compared number by number, asks.
     """
     rows = stored(vectors.where("id IS NOT NULL AND vector IS NOT NULL")
                   .select("id", "vector", is_query.alias("asks")), "vectors")
     others, n_others = _block(rows, ["id", "vector"], vector_block, "other", "others")
     others = stored(others, "vector-blocks")
-    asking = rows.where("asks").dropDuplicates(["id"])
+    asking = rows.where("asks").groupBy("id").agg(F.min("vector").alias("vector"))
 
     def pairs(low: DataFrame) -> DataFrame:
         """One row for each pair of a query block and a vector block."""

@@ -31,8 +31,7 @@ def plain(rows, k):
 
 def test_matches_equal_a_full_sort(spark):
     rng = random.Random(8)
-    number = lambda: rng.randint(-512, 512) / 512
-    rows = [(i, [number() for _ in range(6)]) for i in range(150)]
+    rows = [(i, [rng.randint(-512, 512) / 512 for _ in range(6)]) for i in range(150)]
     rows += [(i, [0.5, 0.25, 0.0, 0.0, 0.0, 0.0]) for i in range(150, 230)]  # ties
     rows += [(300, None), (301, [0.1, None]), (302, [float("nan")]), (None, [1.0]),
              (303, [float("inf"), 0.0]), (304, []), (305, [1.0]), (308, [0.0] * 6)]
@@ -51,3 +50,10 @@ def test_few_or_no_partners(spark):
 def test_scores_beyond_exact_doubles(spark):
     rows = [(0, [1e5, 1e5]), (1, [1e5, 3.0]), (2, [1e5, 3.25]), (3, [-1e5, 0.0])]
     assert search(spark, rows) == plain(rows, 5)
+
+
+def test_one_vector_of_a_repeated_id_asks(spark):
+    rows = [(7, [2.0, 0.0]), (7, [0.0, 2.0]), (1, [3.0, 1.0]), (2, [1.0, 3.0]), (2, [0.0, 4.0])]
+    unit = 256 * 256
+    assert search(spark, rows) == [
+        (7, 1, 2, 8 * unit), (7, 2, 2, 6 * unit), (7, 3, 1, 2 * unit)]
