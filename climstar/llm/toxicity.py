@@ -6,12 +6,14 @@ those come from models that have not seen the row (out of fold), so that a
 later model learns how far an earlier one can be trusted. The models look at
 the words that tell most about any category, counted by Spark over the
 labelled rows. Beginnings of words, marked by a star, carry over to forms of a
-word that no labelled row holds.
+word that no labelled row holds. Parts that are repeated count apart from those
+met once, which may be there by chance.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,15 +27,22 @@ from climstar.llm.storage import stored, table
 
 WORD = re.compile(r"[^\W\d_]+")
 
-
 #: Letters of the beginnings that count beside a whole word.
 BEGINNINGS = range(3, 8)
 
 
 def telling_parts(text: str) -> set[str]:
-    """The distinct words of a text and what longer ones begin with."""
-    words = set(WORD.findall(text.lower()))
-    return words | {word[:n] + "*" for word in words for n in BEGINNINGS if n < len(word)}
+    """The distinct words of a text and what longer ones begin with.
+
+    A part that occurs more than once is there a second time, marked by a plus.
+    """
+    words = Counter(WORD.findall(text.lower()))
+    parts = Counter(words)
+    for word, times in words.items():
+        for n in BEGINNINGS:
+            if n < len(word):
+                parts[word[:n] + "*"] += times
+    return set(parts) | {part + "+" for part, times in parts.items() if times > 1}
 
 
 @F.arrow_udf(ArrayType(StringType()))

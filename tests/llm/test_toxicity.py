@@ -49,7 +49,7 @@ def test_held_out_documents_of_all_languages(spark):
         F.avg(F.when(F.col("toxic") == 1, toxic.cast("int"))),
         F.avg(F.when(F.col("toxic") == 0, toxic.cast("int"))),
         F.avg(F.when((F.col("toxic") == 1) & (F.col("lang") != "en"), toxic.cast("int")))).first()
-    assert caught >= 0.85 and others >= 0.8 and false < 0.005, (caught, others, false)
+    assert caught >= 0.9 and others >= 0.9 and false < 0.005, (caught, others, false)
 
 
 def test_later_models_use_earlier_categories():
