@@ -9,8 +9,6 @@ and the ties with the smallest ids.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -59,28 +57,22 @@ def _scores(asking: pa.StructArray, others: pa.StructArray) -> np.ndarray:
 def _count_best(k: int, step: int):
     """Count scores by bins of ``step`` above each query's lower bound.
 
-    Bins below the k-th best score of the block can't hold the k-th best of
-    all, so they are left out.
+    Scores below the k-th best of the block can't be the k-th best of all, so
+    they are left out.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for asking, others in zip(batch.column("asking"), batch.column("others")):
-                asking, others = asking.values, others.values
-                low = np.asarray(asking.field("low"))
-                scores = _scores(asking, others)
-                bins = np.minimum((scores - low[:, None]) // step, BINS)
-                bins[scores < low[:, None]] = -1
-                spread = np.arange(len(low))[:, None] * (BINS + 2)
-                counts = np.bincount((bins + 1 + spread).ravel(),
-                                     minlength=len(low) * (BINS + 2))
-                counts = counts.reshape(len(low), -1)[:, :0:-1]
-                above = counts.cumsum(axis=1) - counts
-                row, at = np.nonzero((counts > 0) & (above < k))
-                yield pa.RecordBatch.from_arrays([
-                    asking.field("id").take(pa.array(row)),
-                    pa.array(low[row] + (BINS - at) * step),
-                    pa.array(counts[row, at])], ["query_id", "low", "n"])
+    def count(asking: pa.StructArray, others: pa.StructArray) -> pa.Table:
+        low = np.asarray(asking.field("low"))
+        scores = _scores(asking, others)
+        least = low
+        if k < scores.shape[1]:
+            least = np.maximum(low, np.partition(scores, -k, axis=1)[:, -k])
+        row, at = np.nonzero(scores >= least[:, None])
+        bins = np.minimum((scores[row, at] - low[row]) // step, BINS)
+        found, n = np.unique(row * (BINS + 1) + bins, return_counts=True)
+        row, bins = np.divmod(found, BINS + 1)
+        return pa.table({"query_id": asking.field("id").take(pa.array(row)),
+                         "low": low[row] + bins * step, "n": n})
 
     return count
 
@@ -88,25 +80,33 @@ def _count_best(k: int, step: int):
 def _best(k: int):
     """The k best rows of each block at or above the query's lower bound."""
 
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for asking, others in zip(batch.column("asking"), batch.column("others")):
-                asking, others = asking.values, others.values
-                scores = _scores(asking, others)
-                row, at = np.nonzero(scores >= np.asarray(asking.field("low"))[:, None])
-                score, vec_id = scores[row, at], np.asarray(others.field("id"))[at]
-                order = np.lexsort((vec_id, -score, row))
-                row = row[order]
-                place = np.arange(len(row)) - np.searchsorted(row, row)
-                best = order[place < k]
-                yield pa.RecordBatch.from_arrays([
-                    asking.field("id").take(pa.array(row[place < k])),
-                    pa.array(vec_id[best]), pa.array(score[best])],
-                    ["query_id", "vec_id", "score"])
+    def select(asking: pa.StructArray, others: pa.StructArray) -> pa.Table:
+        scores = _scores(asking, others)
+        row, at = np.nonzero(scores >= np.asarray(asking.field("low"))[:, None])
+        score, vec_id = scores[row, at], np.asarray(others.field("id"))[at]
+        order = np.lexsort((vec_id, -score, row))
+        row = row[order]
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        best = order[place < k]
+        return pa.table({"query_id": asking.field("id").take(pa.array(row[place < k])),
+                         "vec_id": vec_id[best], "score": score[best]})
 
     return select
 
 
+def _each_pair(compare, columns: list[str]):
+    """``compare`` as a function of one pair of blocks; a block may be missing."""
+    nothing = pa.schema([(c, pa.int64()) for c in columns])
+
+    def apply(asking: pa.Table, others: pa.Table) -> pa.Table:
+        if not asking.num_rows or not others.num_rows:
+            return nothing.empty_table()
+        return compare(asking.column("asking").chunk(0)[0].values,
+                       others.column("others").chunk(0)[0].values)
+
+    return apply
+
+
 def _block(rows: DataFrame, fields: list[str], size: int, number: str,
            name: str) -> tuple[DataFrame, int]:
     """Blocks of about ``size`` rows, and how many there may be."""
@@ -133,15 +133,19 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5,
     others = stored(others, "vector-blocks")
     asking = rows.where("asks").groupBy("id").agg(F.min("vector").alias("vector"))
 
-    def pairs(low: DataFrame) -> DataFrame:
-        """One row for each pair of a query block and a vector block."""
+    def each_pair(low: DataFrame, compare, columns: list[str]) -> DataFrame:
+        """``compare`` for each pair of a query block and a vector block.
+
+        A task holds one pair at a time, however many it is given.
+        """
         queries, n_queries = _block(asking.join(low, "id"), ["id", "vector", "low"],
                                     query_block, "query", "asking")
         each = [F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
                 for n in (n_queries, n_others)]
-        return (others.withColumn("query", each[0])
-                .join(queries.withColumn("other", each[1]), ["query", "other"])
-                .select("asking", "others"))
+        return (queries.withColumn("other", each[1]).groupBy("query", "other")
+                .cogroup(others.withColumn("query", each[0]).groupBy("query", "other"))
+                .applyInArrow(_each_pair(compare, columns),
+                              ", ".join(f"{c} long" for c in columns)))
 
     # No score is further from zero than the square of the largest norm.
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
@@ -150,8 +154,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5,
     width = 2 * bound + 1
     while width > 1:
         step = -(-width // BINS)
-        counts = (pairs(low).mapInArrow(_count_best(k, step),
-                                        "query_id long, low long, n long")
+        counts = (each_pair(low, _count_best(k, step), ["query_id", "low", "n"])
                   .groupBy("query_id", "low").agg(F.sum("n").alias("n")))
         downwards = Window.partitionBy("query_id").orderBy(F.desc("low"))
         low = stored(
@@ -161,7 +164,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5,
             "score-bounds")
         width = step
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (pairs(low).mapInArrow(_best(k), "query_id long, vec_id long, score long")
+    return (each_pair(low, _best(k), ["query_id", "vec_id", "score"])
             .withColumn("rank", F.row_number().over(ranked))
             .where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

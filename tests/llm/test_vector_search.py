@@ -57,3 +57,12 @@ def test_one_vector_of_a_repeated_id_asks(spark):
     unit = 256 * 256
     assert search(spark, rows) == [
         (7, 1, 2, 8 * unit), (7, 2, 2, 6 * unit), (7, 3, 1, 2 * unit)]
+
+
+def test_a_task_compares_one_pair_of_blocks_at_a_time(spark):
+    vectors = spark.createDataFrame([(i, [float(i)]) for i in range(50)],
+                                    "id long, vector array<double>")
+    found = top_k(vectors, F.col("id") % 7 == 0, query_block=4, vector_block=10)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # Blocks come group by group, and are never sent whole to every task.
+    assert "CoGroupsInArrow" in plan and "MapInArrow" not in plan
