@@ -45,13 +45,18 @@ def sensor_reliability(clean: DataFrame, rejects: DataFrame) -> DataFrame:
 
 
 def reading_versions(raw: DataFrame) -> DataFrame:
-    """Station-times delivered more than once, and how many value sets."""
-    typed = cleaning.typed_readings(raw)
-    values = F.struct(F.round("temperature", 2), F.round("humidity", 2),
-                      F.round("wind_speed", 2))
-    return (typed.groupBy("station_id", "meteo_timestamp")
+    """Station-times delivered more than once, and how many value sets.
+
+    Most are delivered once, so counting before the rows are shuffled would hold a
+    whole input file's station-times in memory and save nothing.
+    """
+    key = ["station_id", "meteo_timestamp"]
+    values = F.struct(*[F.round(c, 2) for c in cleaning.MEASURES.values()])
+    typed = (cleaning.typed_readings(raw).select(*key, "load_ts", values.alias("_values"))
+             .repartition(*key))
+    return (typed.groupBy(*key)
             .agg(_count().alias("nb_rows"),
-                 F.count_distinct(values).alias("nb_distinct"),
+                 F.count_distinct("_values").alias("nb_distinct"),
                  F.min("load_ts").alias("first_load_ts"),
                  F.max("load_ts").alias("last_load_ts"))
             .where(F.col("nb_rows") >= 2))

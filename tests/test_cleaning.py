@@ -1,5 +1,6 @@
-"""Cleaning types each field of a reading once."""
+"""Cleaning types each field once; versions are counted in bounded memory."""
 
+from climstar.plans.audit import reading_versions
 from climstar.plans.cleaning import judge_readings
 from climstar.sources.tables import READINGS_SCHEMA
 
@@ -10,3 +11,12 @@ def test_each_field_is_trimmed_once(spark):
     assert plan.count("btrim(") == 5
     optimised = judged._jdf.queryExecution().optimizedPlan().toString()
     assert optimised.count("trim(") <= 5
+
+
+def test_versions_are_counted_after_one_shuffle(spark):
+    counted = reading_versions(spark.createDataFrame([], READINGS_SCHEMA).repartition(2))
+    plan = counted._jdf.queryExecution().sparkPlan().toString()
+    above, _ = plan.split("REPARTITION_BY_COL", 1)
+    assert above.count("HashAggregate") >= 3
+    whole = counted._jdf.queryExecution().executedPlan().toString()
+    assert whole.count("hashpartitioning(") == 1
