@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from climstar.operators.components import connected_components
-from climstar.operators.nearby import pairs_within
+from climstar.operators.nearby import (cubes_within, great_circle_km, pairs_within,
+                                       with_cube)
 from climstar.plans.enrich import station_attributes
 from climstar.plans.pipeline_sql import with_star
 from climstar.plans.warehouse import DAILY, clean_stations, daily_table, ensure_warehouse
@@ -48,24 +49,80 @@ def _resumed(stretches: DataFrame) -> DataFrame:
             .where("_goes_on").select("u", "v"))
 
 
-def _side_by_side(stretches: DataFrame, near: DataFrame) -> DataFrame:
-    """Links between stretches of nearby stations whose days differ by at most one.
+def _touch(end: str, start: str, other_end: str, other_start: str) -> F.Column:
+    """Whether two spans of days overlap or follow each other."""
+    return ((F.col(other_start) <= F.date_add(end, 1))
+            & (F.col(start) <= F.date_add(other_end, 1)))
 
-    They meet by station and month, so a long history is not compared with itself.
-    """
-    def months(first, last):
-        return F.explode(F.sequence(F.trunc(first, "month"), F.trunc(last, "month"),
-                                    F.expr("INTERVAL 1 MONTH")))
 
-    left = stretches.select("station_id", F.col("stretch").alias("u"), "start", "end",
-                            months(F.date_sub("start", 1), F.date_add("end", 1)).alias("month"))
-    right = stretches.select(F.col("station_id").alias("near"), F.col("stretch").alias("v"),
-                             F.col("start").alias("_start"), F.col("end").alias("_end"),
-                             months(F.col("start"), F.col("end")).alias("month"))
-    return (left.join(near.where("station_id < near"), "station_id")
-            .join(right, ["near", "month"])
-            .where("_start <= date_add(end, 1) AND start <= date_add(_end, 1)")
-            .select("u", "v"))
+def _local_droughts(stretches: DataFrame, places: DataFrame, km: float) -> DataFrame:
+    """Stretches of stations with a valid position and the local drought they are in.
+
+    Stations of one cube of space are all near each other, so their stretches belong
+    together as long as no day is free of drought. ``local`` is the first such stretch.
+    """
+    placed = stretches.join(with_cube(places, km), "station_id")
+    # One row per cube and first day, however many stations the cube holds.
+    starts = placed.groupBy("cube", "start").agg(F.max("end").alias("_end"),
+                                                 F.min("stretch").alias("_first"))
+    w = Window.partitionBy("cube").orderBy("start")
+    past = F.max("_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("start") > F.date_add(past, 1), F.lit(True))
+    local = F.last("_begun", ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, 0))
+    known = (starts.withColumn("_begun", F.when(begins, F.col("_first")))
+             .select("cube", "start", local.alias("local")))
+    return placed.join(known, ["cube", "start"])
+
+
+def _neighbouring(local: DataFrame, km: float) -> DataFrame:
+    """Pairs of local droughts (u, v) at the same time in cubes that may be near."""
+    spans = local.groupBy("cube", "local").agg(F.min("start").alias("start"),
+                                               F.max("end").alias("end"))
+    others = spans.toDF("near_cube", "v", "_start", "_end")
+    return (cubes_within(spans, km).join(spans, "cube").join(others, "near_cube")
+            .where(_touch("end", "start", "_end", "_start"))
+            .select(F.col("local").alias("u"), "v", "all_near"))
+
+
+def _found_near(pairs: DataFrame, local: DataFrame, km: float) -> DataFrame:
+    """Those of the pairs of local droughts that hold two stretches of nearby stations."""
+    own = local.select(F.col("local").alias("u"), "start", "end", "latitude", "longitude")
+    others = local.select(F.col("local").alias("v"), F.col("start").alias("_start"),
+                          F.col("end").alias("_end"), F.col("latitude").alias("_lat"),
+                          F.col("longitude").alias("_lon"))
+    distance = great_circle_km(F.col("latitude"), F.col("longitude"),
+                               F.col("_lat"), F.col("_lon"))
+    return (pairs.join(own, "u").join(others, "v")
+            .where(_touch("end", "start", "_end", "_start") & (distance <= km))
+            .select("u", "v", "root_u", "root_v").distinct())
+
+
+def _events(stretches: DataFrame, places: DataFrame, km: float) -> DataFrame:
+    """(node, root): stretches and the first stretch of their event.
+
+    Stations are only compared one by one where whole cubes don't tell, and only between
+    droughts that nothing else has joined yet. So the links grow with the stretches,
+    not with the pairs of stations.
+    """
+    local = stored(_local_droughts(stretches, places, km), "local-droughts")
+    pairs = stored(_neighbouring(local, km), "neighbouring-droughts")
+    links = (_resumed(stretches)
+             .union(local.select(F.col("stretch").alias("u"), F.col("local").alias("v")))
+             .union(pairs.where("all_near").select("u", "v")))
+    joined = connected_components(links)
+    open_pairs = pairs.where("NOT all_near").select("u", "v")
+    for end in ("u", "v"):
+        open_pairs = (open_pairs.join(joined.toDF(end, f"root_{end}"), end, "left")
+                      .withColumn(f"root_{end}", F.coalesce(f"root_{end}", end)))
+    late = connected_components(
+        _found_near(open_pairs.where("root_u <> root_v"), local, km)
+        .select(F.col("root_u").alias("u"), F.col("root_v").alias("v")))
+    return (stretches.select(F.col("stretch").alias("node"))
+            .join(joined.withColumnRenamed("root", "_root"), "node", "left")
+            .withColumn("_root", F.coalesce("_root", "node"))
+            .join(late.toDF("_root", "_late"), "_root", "left")
+            .select("node", F.coalesce("_late", "_root").alias("root")))
 
 
 def drought_events(daily_indicators: DataFrame, locations: DataFrame,
@@ -78,12 +135,9 @@ def drought_events(daily_indicators: DataFrame, locations: DataFrame,
     without a valid position has events of its own.
     """
     stretches = stored(_stretches(daily_indicators, dry_days), "drought-stretches")
-    near = pairs_within(places_of(locations), "station_id", km)
-    events = connected_components(
-        _resumed(stretches).union(_side_by_side(stretches, near)))
-    member = (stretches.join(events, F.col("stretch") == F.col("node"), "left")
-              .select(F.coalesce("root", "stretch").alias("event"), "station_id", "start",
-                      "end"))
+    events = _events(stretches, places_of(locations), km)
+    member = (stretches.join(events, F.col("stretch") == F.col("node"))
+              .select(F.col("root").alias("event"), "station_id", "start", "end"))
     extent = (member.groupBy("event", "station_id")
               .agg(F.max("end").alias("end"),
                    F.sum(F.datediff("end", "start") + 1).alias("days"))

@@ -8,7 +8,7 @@ import random
 
 import pytest
 
-from climstar.operators.nearby import pairs_within
+from climstar.operators.nearby import cubes_within, pairs_within, with_cube
 from climstar.plans import regional
 from climstar.plans.warehouse import daily_table
 from climstar.sources.tables import LOCATIONS, read_table
@@ -84,6 +84,39 @@ def test_events_of_made_up_droughts(spark):
     assert regional.drought_events(daily.where("false"), at).count() == 0
 
 
+def made_up_daily(spells):
+    """Severe droughts from ``(station, first day, days)``, each with the day before it."""
+    return [(s, first + n * DAY, 21 + n) for s, first, days in spells for n in range(-1, days)]
+
+
+def test_events_of_crowded_stations(spark):
+    rng = random.Random(8)
+    start = dt.date(2023, 6, 1)
+    places = {s: (31 + rng.random() * 5, -9 + rng.random() * 5) for s in range(1, 71)}
+    days = made_up_daily([(s, start + (50 * k + rng.randrange(40)) * DAY,
+                                  rng.randrange(1, 7)) for s in places for k in range(2)])
+    daily = spark.createDataFrame(days, "station_id int, day date, jours_sans_pluie int")
+    at = spark.createDataFrame([(s, *p) for s, p in places.items()],
+                               "code_station long, latitude double, longitude double")
+    want = events_by_walking(days, places)
+    assert len(want) > 5 and max(w[3] for w in want) > 3
+    assert sorted(map(tuple, regional.drought_events(daily, at).collect())) == want
+
+
+def test_links_do_not_grow_with_pairs_of_stations(spark, monkeypatch):
+    start, n, seen = dt.date(2023, 6, 1), 120, []
+    follow = regional.connected_components
+    monkeypatch.setattr(regional, "connected_components",
+                        lambda links: seen.append(links.count()) or follow(links))
+    daily = spark.createDataFrame(
+        made_up_daily([(s, start + s % 3 * DAY, 4) for s in range(n)]),
+        "station_id int, day date, jours_sans_pluie int")
+    at = spark.createDataFrame([(s, 31 + s % 10 / 100, -7 + s // 10 / 100) for s in range(n)],
+                               "code_station long, latitude double, longitude double")
+    assert [r.nb_stations for r in regional.drought_events(daily, at).collect()] == [n]
+    assert sum(seen) < 2 * n
+
+
 def test_events_of_the_warehouse(spark, sf001):
     days = [tuple(r) for r in daily_table(spark, sf001).select(
         "station_id", "day", "jours_sans_pluie").collect()]
@@ -109,3 +142,21 @@ def test_pairs_equal_every_distance(spark, km):
     assert got == {(a, b) for a, *p in places for b, *q in places
                    if a != b and is_valid(p) and is_valid(q) and km_between(p, q) <= km}
     assert {(200, 201), (202, 203), (205, 204)} <= got
+
+
+@pytest.mark.parametrize("km", [100.0, 2500.0])
+def test_cubes_tell_which_places_to_compare(spark, km):
+    rng = random.Random(4)
+    places = {i: (31 + rng.random() * km / 60, -7 + rng.random() * km / 60) for i in range(120)}
+    table = with_cube(spark.createDataFrame(
+        [(i, *p) for i, p in places.items()], "id int, latitude double, longitude double"), km)
+    cube = {r.id: tuple(r.cube) for r in table.collect()}
+    told = {frozenset((tuple(r.cube), tuple(r.near_cube))): r.all_near
+            for r in cubes_within(table, km).collect()}
+    assert {True, False} == set(told.values())
+    for a in places:
+        for b in range(a):
+            near = km_between(places[a], places[b]) <= km
+            same = cube[a] == cube[b]
+            all_near = same or told.get(frozenset((cube[a], cube[b])))
+            assert near if all_near else not near or all_near is False
