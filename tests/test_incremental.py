@@ -67,6 +67,24 @@ def test_parts_of_a_batch_that_arrive_later_are_loaded(spark, small, tmp_path):
     assert st.applied_batches(wh).count() == W.load_batches(upto).count()
 
 
+def test_new_attributes_of_a_station_touch_no_days(spark, small, tmp_path):
+    _, sources, _, _ = small
+    wh = st.Warehouse(spark, str(tmp_path / "restated"))
+    W.build_warehouse(wh, sources)
+    # Made up for the test: a later station list in which every station has moved up.
+    later = sources.sheets.withColumns({
+        "batch_id": F.lit(999999).cast("long"), "altitude": F.lit("4321"),
+        "load_ts": F.lit("2030-01-01 00:00:00").cast("timestamp_ntz")})
+    with wh.changes():
+        new = W.stage(wh, Sources(sources.readings.limit(0), sources.notices.limit(0), later,
+                                  sources.locations))
+        touched = I.touched_days(wh, wh.read(W.CLEAN_READINGS).limit(0),
+                                 W.clean_notices(wh).limit(0), new.sheets, enrich.STATION_DAY)
+        assert touched.days.isEmpty()
+        I.recompute(wh, touched, sources.locations, enrich.STATION_DAY)
+    assert {r.altitude for r in W.star_of(wh).dim_station.collect()} == {4321}
+
+
 def test_increment_keeps_enriched_readings(spark, small):
     src, sources, b, ts = small
     _, wh = I.warehouse_through(spark, src, b)
