@@ -1,7 +1,7 @@
 """Cleaning types each field once; versions are counted in bounded memory."""
 
 from climstar.plans.audit import reading_versions
-from climstar.plans.cleaning import judge_readings
+from climstar.plans.cleaning import accepted, judge_readings
 from climstar.sources.tables import READINGS_SCHEMA
 
 
@@ -20,3 +20,19 @@ def test_versions_are_counted_after_one_shuffle(spark):
     assert above.count("HashAggregate") >= 3
     whole = counted._jdf.queryExecution().executedPlan().toString()
     assert whole.count("hashpartitioning(") == 1
+
+
+def test_measurements_are_exact_however_many_digits_they_have(spark):
+    """Made-up readings on both sides of the length up to which numbers are narrow."""
+    texts = ["60.000000", "60.0000001", "12.345", "12.3449999999", "000000012.5", "-50",
+             "1234567", "+.5", " 7.005 "]
+    raw = spark.createDataFrame(enumerate(texts), "line_no int, temp_c string").selectExpr(
+        "1L AS batch_id", "'a.csv' AS source_file", "line_no",
+        "timestamp_ntz'2024-03-01 10:00:00' AS load_ts",
+        "'2024-03-01 09:00:00' AS reading_time", "'7' AS st_id", "temp_c",
+        "'80' AS hum_pct", "'3' AS wind_speed")
+    typed = accepted(judge_readings(raw), ["line_no"]).collect()
+    assert {texts[r.line_no]: str(r.temperature) for r in typed} == {
+        "60.000000": "60.00", "60.0000001": "None", "12.345": "12.35",
+        "12.3449999999": "12.34", "000000012.5": "12.50", "-50": "-50.00",
+        "1234567": "None", " 7.005 ": "7.01"}
