@@ -1,8 +1,8 @@
 """Cleaning types each field once; versions are counted in bounded memory."""
 
 from climstar.plans.audit import reading_versions
-from climstar.plans.cleaning import accepted, judge_readings
-from climstar.sources.tables import READINGS_SCHEMA
+from climstar.plans.cleaning import accepted, judge_notices, judge_readings
+from climstar.sources.tables import NOTICES_SCHEMA, READINGS_SCHEMA
 
 
 def test_each_field_is_trimmed_once(spark):
@@ -22,6 +22,12 @@ def test_versions_are_counted_after_one_shuffle(spark):
     assert whole.count("hashpartitioning(") == 1
 
 
+def test_each_field_of_a_notice_is_trimmed_once(spark):
+    judged = judge_notices(spark.createDataFrame([], NOTICES_SCHEMA).repartition(2))
+    optimised = judged._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < optimised.count("trim(") <= 9
+
+
 def test_measurements_are_exact_however_many_digits_they_have(spark):
     """Made-up readings on both sides of the length up to which numbers are narrow."""
     texts = ["60.000000", "60.0000001", "12.345", "12.3449999999", "000000012.5", "-50",
